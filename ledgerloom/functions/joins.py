@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Above this many rows a side is never broadcast by these helpers.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Count at most max_rows + 1 rows, so the check itself stays cheap."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Broadcast hint when the side is proven small; otherwise leave it to a shuffle join."""
+    if is_small(df, max_rows):
+        return F.broadcast(df), True
+    return df, False
