@@ -23,10 +23,13 @@ ENV_KEY = "_envKey"
 def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> DataFrame:
     """Newest version per (environment key, lower-cased id), plus ``_firstLoadedAt``.
 
-    With ``order_by_source_clock=False`` only the load time orders versions (for
+    Input that already carries ``_firstLoadedAt`` (a current table merged with
+    new versions) keeps the earliest of those values. With
+    ``order_by_source_clock=False`` only the load time orders versions (for
     feeds that carry no source clock and are refreshed in full).
     """
-    cols = landing.columns
+    cols = [c for c in landing.columns if c != "_firstLoadedAt"]
+    first = "_firstLoadedAt" if "_firstLoadedAt" in landing.columns else "_loadedAt"
     keyed = landing.withColumn("id", norm_id("id")).withColumn(ENV_KEY, env_key())
     order = []
     if order_by_source_clock and "lastModifiedDateTime" in cols:
@@ -34,7 +37,7 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> Da
     order += [F.col("_loadedAt").desc(), row_hash(cols).desc()]
     by_key = Window.partitionBy(ENV_KEY, "id")
     ranked = (
-        keyed.withColumn("_firstLoadedAt", F.min("_loadedAt").over(by_key))
+        keyed.withColumn("_firstLoadedAt", F.min(first).over(by_key))
         .withColumn("_version", F.row_number().over(by_key.orderBy(*order)))
         .where(F.col("_version") == 1)
     )
@@ -58,3 +61,18 @@ def current_state(landing: DataFrame) -> DataFrame:
 def latest_by_load_time(landing: DataFrame) -> DataFrame:
     """Current rows of a fully refreshed feed: the newest load wins."""
     return with_active_state(resolve_latest(landing, order_by_source_clock=False))
+
+
+def current_state_sql(table: str, with_state: bool = True, order_by_source_clock: bool = True) -> str:
+    """SQL (DuckDB dialect) stating the current state of a landing table."""
+    order = "coalesce(lastModifiedDateTime, TIMESTAMP '1900-01-01') DESC, " if order_by_source_clock else ""
+    state = (
+        ", 'Active' AS _rowState, CAST(NULL AS TIMESTAMP) AS _exitedAt, CAST(NULL AS VARCHAR) AS _exitRef"
+        if with_state else ""
+    )
+    return f"""SELECT * EXCLUDE (_rn){state} FROM (
+  SELECT t.* REPLACE (lower(t.id) AS id),
+    min(t._loadedAt) OVER (PARTITION BY coalesce(t._environment, ''), lower(t.id)) AS _firstLoadedAt,
+    row_number() OVER (PARTITION BY coalesce(t._environment, ''), lower(t.id)
+                       ORDER BY {order}t._loadedAt DESC) AS _rn
+  FROM {table} t) WHERE _rn = 1"""

@@ -71,3 +71,14 @@ def with_dimensions(facts: DataFrame, pivot: DataFrame, columns: list[str] | Non
         & (facts[set_column] != F.lit(0))
     )
     return facts.join(right, cond, "left").drop("_pSet", "_pCo")
+
+
+def dimension_set_pivot_sql(current_entries_sql: str) -> str:
+    """SQL (DuckDB dialect) of the eight-slot pivot over current dimension set entries."""
+    slots = ",\n  ".join(
+        f"max(CASE WHEN globalDimensionNumber = {n} THEN {src} END) AS dimension{n}{suffix}"
+        for n in SLOTS for suffix, src in ATTRIBUTES
+    )
+    return f"""SELECT dimensionSetId, bcCompanyId, max(bcCompanyName) AS bcCompanyName,
+  {slots}
+FROM ({current_entries_sql}) d WHERE _rowState = 'Active' GROUP BY dimensionSetId, bcCompanyId"""

@@ -10,6 +10,7 @@ from ..functions.columns import MONEY, OPEN_END, as_date, code, env_key, month_n
 from ..functions.joins import broadcast_if_small
 from ..operators.dimensions import value_code_columns, with_dimensions
 from ..sources.landing import Landing
+from .tables import CURRENT_SQL, DIMENSION_SET_PIVOT_SQL
 
 
 def _accounts(lake: Landing) -> DataFrame:
@@ -241,3 +242,82 @@ def date_dimension(spark, root: str, start=None, end=None) -> DataFrame:
     if end is not None:
         bounds = bounds.withColumn("end", F.lit(as_date(end)))
     return date_dimension_frame(bounds)
+
+
+# SQL (DuckDB dialect) stating what the jobs above return; the report date is today.
+_CODES = ", ".join(f"p.dimension{n}ValueCode" for n in range(1, 9))
+_CODE_NAMES = ", ".join(f"dimension{n}ValueCode" for n in range(1, 9))
+_GL = f"""SELECT g.* REPLACE (rtrim(g.accountNumber) AS accountNumber), {_CODES}
+  FROM ({CURRENT_SQL["gl_entries"]}) g
+  LEFT JOIN ({DIMENSION_SET_PIVOT_SQL}) p
+    ON p.dimensionSetId = g.dimensionSetId AND p.bcCompanyId = g.bcCompanyId AND g.dimensionSetId <> 0"""
+_ACCOUNTS = f"""SELECT bcCompanyId AS aCo, rtrim(number) AS aNum, displayName AS accountName,
+  category AS accountCategory, subCategory FROM ({CURRENT_SQL["gl_accounts"]}) a"""
+
+GENERAL_LEDGER_DETAIL_SQL = f"""SELECT g.id, g.bcCompanyId, g.bcCompanyName, g.entryNumber, g.postingDate,
+  g.documentNumber, g.documentType, g.externalDocumentNumber, g.transactionNumber, g.sourceCode, g.sourceType,
+  g.sourceNumber, g.accountId, g.accountNumber, g.description, g.debitAmount, g.creditAmount, g.amount,
+  g.additionalCurrencyDebitAmount, g.additionalCurrencyCreditAmount, g.integrationId, g.dimensionSetId,
+  a.accountName, a.accountCategory, date_trunc('month', g.postingDate)::DATE AS periodStart, g._environment,
+  {", ".join("g." + c for c in _CODE_NAMES.split(", "))}
+FROM ({_GL}) g LEFT JOIN ({_ACCOUNTS}) a ON a.aCo = g.bcCompanyId AND a.aNum = g.accountNumber"""
+
+TRIAL_BALANCE_SQL = f"""WITH g AS ({_GL}),
+f AS (SELECT bcCompanyId AS fCo, startingDate, endingDate, fiscalYear, periodNumber, name
+      FROM ({CURRENT_SQL["fiscal_periods"]}) x),
+m AS (SELECT g.*, f.startingDate IS NOT NULL AS matched, f.* FROM g LEFT JOIN f ON f.fCo = g.bcCompanyId
+      AND g.postingDate >= f.startingDate AND g.postingDate <= coalesce(f.endingDate, DATE '9999-12-31')),
+k AS (SELECT bcCompanyId, bcCompanyName, accountNumber,
+        CASE WHEN matched THEN fiscalYear ELSE year(postingDate) END AS fiscalYear,
+        CASE WHEN matched THEN periodNumber ELSE month(postingDate) END AS fiscalPeriodNumber,
+        CASE WHEN matched THEN name ELSE strftime(postingDate, '%B') END AS fiscalPeriodName,
+        CASE WHEN matched THEN startingDate ELSE date_trunc('month', postingDate)::DATE END AS periodStart,
+        CASE WHEN matched THEN endingDate END AS periodEnd,
+        CASE WHEN matched THEN 0 ELSE 1 END AS calendarFallback,
+        {_CODE_NAMES}, debitAmount, creditAmount, amount FROM m),
+t AS (SELECT bcCompanyId, bcCompanyName, accountNumber, fiscalYear, fiscalPeriodNumber, fiscalPeriodName,
+        periodStart, periodEnd, calendarFallback, {_CODE_NAMES},
+        sum(debitAmount) AS debitAmount, sum(creditAmount) AS creditAmount, sum(amount) AS netChange,
+        count(*) AS entryCount
+      FROM k GROUP BY ALL),
+b AS (SELECT t.*, sum(netChange) OVER (PARTITION BY bcCompanyId, accountNumber, {_CODE_NAMES}
+        ORDER BY periodStart NULLS FIRST, bcCompanyName NULLS FIRST, fiscalYear NULLS FIRST,
+          fiscalPeriodNumber NULLS FIRST, fiscalPeriodName NULLS FIRST, periodEnd NULLS FIRST,
+          calendarFallback NULLS FIRST ROWS UNBOUNDED PRECEDING) AS balanceToDate FROM t)
+SELECT b.bcCompanyId, b.bcCompanyName, b.accountNumber, a.accountName, a.accountCategory, b.fiscalYear,
+  b.fiscalPeriodNumber, b.fiscalPeriodName, b.periodStart, b.periodEnd, b.calendarFallback,
+  {", ".join("b." + c for c in _CODE_NAMES.split(", "))}, b.debitAmount, b.creditAmount, b.netChange,
+  b.balanceToDate, b.entryCount
+FROM b LEFT JOIN ({_ACCOUNTS}) a ON a.aCo = b.bcCompanyId AND a.aNum = b.accountNumber"""
+
+GL_TRANSACTION_BALANCE_CHECK_SQL = f"""SELECT bcCompanyId, coalesce(_environment, '') AS _environment, transactionNumber,
+  count(*) AS entryCount, sum(amount) AS amountSum, sum(debitAmount) AS debitSum, sum(creditAmount) AS creditSum
+FROM ({CURRENT_SQL["gl_entries"]}) g GROUP BY 1, 2, 3
+HAVING sum(amount) <> 0 OR sum(debitAmount) <> sum(creditAmount)"""
+
+GL_DAILY_ACCOUNT_BALANCES_SQL = f"""SELECT bcCompanyId, accountNumber, postingDate, netAmount,
+  sum(netAmount) OVER (PARTITION BY bcCompanyId, accountNumber ORDER BY postingDate NULLS FIRST
+                       ROWS UNBOUNDED PRECEDING) AS balance
+FROM (SELECT bcCompanyId, rtrim(accountNumber) AS accountNumber, postingDate, sum(amount) AS netAmount
+      FROM ({CURRENT_SQL["gl_entries"]}) g GROUP BY 1, 2, 3)"""
+
+GL_BY_DEPARTMENT_SQL = f"""SELECT bcCompanyId, accountNumber, year(postingDate) AS periodYear,
+  month(postingDate) AS periodMonth, dimension1ValueCode, sum(amount) AS netAmount, count(*) AS entryCount
+FROM ({_GL}) g GROUP BY ALL"""
+
+AR_CONTROL_RECONCILIATION_SQL = f"""WITH ra AS (SELECT DISTINCT aCo, aNum FROM ({_ACCOUNTS}) a WHERE subCategory = 'Receivables'),
+gs AS (SELECT g.bcCompanyId, sum(g.amount) AS glBalance FROM ({CURRENT_SQL["gl_entries"]}) g
+       WHERE g.postingDate <= current_date
+         AND EXISTS (SELECT 1 FROM ra WHERE ra.aCo = g.bcCompanyId AND ra.aNum = rtrim(g.accountNumber))
+       GROUP BY 1),
+ss AS (SELECT bcCompanyId, sum(amountLcy) AS subledgerBalance FROM ({CURRENT_SQL["cust_ledger_entries"]}) e
+       WHERE postingDate <= current_date GROUP BY 1)
+SELECT coalesce(gs.bcCompanyId, ss.bcCompanyId) AS bcCompanyId, coalesce(glBalance, 0) AS glBalance,
+  coalesce(subledgerBalance, 0) AS subledgerBalance, coalesce(glBalance, 0) - coalesce(subledgerBalance, 0) AS difference
+FROM gs FULL OUTER JOIN ss ON gs.bcCompanyId = ss.bcCompanyId"""
+
+DATE_DIMENSION_SQL = """SELECT d::DATE AS date, year(d) AS year, quarter(d) AS quarter, month(d) AS month,
+  strftime(d, '%B') AS monthName, day(d) AS dayOfMonth, isodow(d) AS dayOfWeek, isodow(d) >= 6 AS isWeekend,
+  date_trunc('month', d)::DATE AS monthStart
+FROM (SELECT unnest(generate_series(min(postingDate)::TIMESTAMP, max(postingDate)::TIMESTAMP, INTERVAL 1 DAY)) AS d
+      FROM gl_entries)"""
