@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, RATIO, month_start
 from ..sources.landing import Landing
 from .sales import top_n
+from .tables import CURRENT_SQL
 
 
 def inventory_valuation_frame(values: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def gross_margin_frame(values: DataFrame) -> DataFrame:
         F.col("revenue").cast(MONEY).alias("revenue"),
         F.col("costOfGoodsSold").cast(MONEY).alias("costOfGoodsSold"),
         margin.alias("grossMargin"),
-        F.when(F.col("revenue") != 0, margin / F.col("revenue") * 100).cast(RATIO).alias("grossMarginPercent"),
+        F.when(F.col("revenue") != 0, margin * 100 / F.col("revenue")).cast(RATIO).alias("grossMarginPercent"),
         F.col("discountAmount").cast(MONEY).alias("discountAmount"),
         "valueEntryCount",
     )
@@ -80,3 +81,30 @@ def top_items_by_margin(spark, root: str, n: int = 20) -> DataFrame:
     return top_n(totals, "bcCompanyId", "grossMargin", "itemNumber", n).select(
         "bcCompanyId", F.col("rank").cast("int").alias("rank"), "itemNumber", "grossMargin", "revenue"
     )
+
+
+# SQL (DuckDB dialect) stating what the jobs above return.
+INVENTORY_VALUATION_SQL = f"""SELECT bcCompanyId, bcCompanyName, itemNumber, variantCode, locationCode, inventoryPostingGroup,
+  sum(valuedQuantity) AS quantity, sum(costAmountActual) AS costAmountActual,
+  sum(costAmountExpected) AS costAmountExpected, sum(costAmountNonInvtbl) AS costAmountNonInventoriable,
+  sum(costPostedToGl) AS costPostedToGl, sum(costAmountActual) - sum(costPostedToGl) AS costNotYetInGl,
+  CASE WHEN sum(valuedQuantity) <> 0
+    THEN round(CAST(sum(costAmountActual) AS DOUBLE) / CAST(sum(valuedQuantity) AS DOUBLE), 6) END AS averageUnitCost, count(*) AS valueEntryCount, max(postingDate) AS lastMovementDate
+FROM ({CURRENT_SQL["value_entries"]}) v WHERE inventoriable GROUP BY 1, 2, 3, 4, 5, 6"""
+
+GROSS_MARGIN_SQL = f"""SELECT bcCompanyId, bcCompanyName, date_trunc('month', postingDate)::DATE AS periodStart,
+  year(postingDate) AS periodYear, month(postingDate) AS periodMonth, itemNumber, variantCode, locationCode,
+  sourceNumber AS customerNumber, salespersonPurchaserCode, sum(-valuedQuantity) AS quantitySold,
+  sum(salesAmountActual) AS revenue, sum(-costAmountActual) AS costOfGoodsSold,
+  sum(salesAmountActual) + sum(costAmountActual) AS grossMargin,
+  CASE WHEN sum(salesAmountActual) <> 0 THEN round(CAST(sum(salesAmountActual) + sum(costAmountActual) AS DOUBLE)
+    * 100 / CAST(sum(salesAmountActual) AS DOUBLE), 6) END AS grossMarginPercent,
+  sum(discountAmount) AS discountAmount, count(*) AS valueEntryCount
+FROM ({CURRENT_SQL["value_entries"]}) v WHERE itemLedgerEntryType = 'Sale' GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10"""
+
+TOP_ITEMS_BY_MARGIN_SQL = f"""SELECT bcCompanyId, rank, itemNumber, grossMargin, revenue FROM (
+  SELECT bcCompanyId, itemNumber, grossMargin, revenue, CAST(row_number() OVER (PARTITION BY bcCompanyId
+    ORDER BY grossMargin DESC NULLS LAST, itemNumber ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM (SELECT bcCompanyId, itemNumber, sum(grossMargin) AS grossMargin, sum(revenue) AS revenue
+        FROM ({GROSS_MARGIN_SQL}) g GROUP BY 1, 2))
+WHERE rank <= 20"""

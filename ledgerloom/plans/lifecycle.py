@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, as_date, days_between
 from ..sources.landing import Landing
+from .tables import CURRENT_SALES_ORDERS_SQL
 
 HISTORY_COLUMNS = (
     ("entitySet", "string"), ("side", "string"), ("documentType", "string"), ("id", "string"),
@@ -184,3 +185,42 @@ def capture_backlog_snapshot(spark, root: str, as_of=None, history_path: str | N
 
     path = history_path or work_path(spark, "backlog_history")
     return capture_backlog(open_document_aging(spark, root, as_of), as_of, path)
+
+
+# SQL (DuckDB dialect) stating what the jobs above return; the report date is today.
+OPEN_SALES_ORDERS_SQL = f"SELECT * FROM ({CURRENT_SALES_ORDERS_SQL}) o WHERE _rowState = 'Active'"
+
+DOCUMENT_HISTORY_SQL = f"""SELECT 'salesOrders' AS entitySet, 'Sales' AS side, 'Order' AS documentType, id,
+  number AS documentNumber, integrationId, status, customerNumber AS partyNumber, customerName AS partyName,
+  currencyCode, orderDate, postingDate, documentDate, dueDate, requestedDeliveryDate AS requestedDate,
+  promisedDeliveryDate AS promisedDate, locationCode, salespersonCode AS personCode, externalDocumentNumber,
+  totalAmountExcludingTax AS amountExcludingTax, totalTaxAmount AS taxAmount,
+  totalAmountIncludingTax AS amountIncludingTax, fullyShipped AS fullyHandled, dimensionSetId, bcCompanyId,
+  bcCompanyName, _environment, _firstLoadedAt, _loadedAt AS _lastLoadedAt, _rowState, _exitedAt, _exitRef
+FROM ({CURRENT_SALES_ORDERS_SQL}) o"""
+
+DOCUMENT_LIFECYCLE_SQL = f"""SELECT entitySet, side, documentType, id, documentNumber, status AS bcStatus,
+  _rowState AS lifecycleState, _exitRef AS becameDocumentNumber, partyNumber, documentDate,
+  _firstLoadedAt AS firstSeenUtc, _exitedAt AS exitedUtc,
+  CAST(date_diff('day', documentDate, coalesce(CAST(_exitedAt AS DATE), current_date)) AS INTEGER) AS daysInFlight,
+  bcCompanyId, _environment
+FROM ({DOCUMENT_HISTORY_SQL}) h"""
+
+OPEN_DOCUMENT_AGING_SQL = f"""SELECT entitySet, side, documentType, id, documentNumber, status, partyNumber, partyName,
+  currencyCode, amountExcludingTax, documentDate, dueDate, requestedDate,
+  CAST(date_diff('day', documentDate, current_date) AS INTEGER) AS ageDays,
+  CASE WHEN documentDate IS NULL THEN 'Unknown'
+       WHEN date_diff('day', documentDate, current_date) <= 7 THEN '0-7'
+       WHEN date_diff('day', documentDate, current_date) <= 30 THEN '8-30'
+       WHEN date_diff('day', documentDate, current_date) <= 60 THEN '31-60'
+       WHEN date_diff('day', documentDate, current_date) <= 90 THEN '61-90' ELSE '90+' END AS ageBucket,
+  CASE WHEN dueDate IS NOT NULL AND dueDate < current_date THEN 1 ELSE 0 END AS isOverdue,
+  locationCode, personCode, bcCompanyId, bcCompanyName
+FROM ({DOCUMENT_HISTORY_SQL}) h WHERE _rowState = 'Active'"""
+
+OPEN_ORDER_BACKLOG_SQL = f"""SELECT bcCompanyId, bcCompanyName, side, documentType, entitySet, status, currencyCode,
+  locationCode, ageBucket, count(*) AS documentCount, sum(amountExcludingTax) AS backlogValue,
+  min(documentDate) AS oldestDocumentDate, sum(isOverdue) AS overdueCount
+FROM ({OPEN_DOCUMENT_AGING_SQL}) a GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9"""
+
+CAPTURE_BACKLOG_SNAPSHOT_SQL = f"SELECT *, current_date AS capturedOn FROM ({OPEN_DOCUMENT_AGING_SQL}) a"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, code
 from ..operators.dimensions import value_code_columns, with_dimensions
 from ..sources.landing import Landing
+from .tables import CURRENT_SQL, DIMENSION_SET_PIVOT_SQL
 
 SALES_ANALYSIS_COLUMNS = [
     "bcCompanyId", "bcCompanyName", "docClass", "documentNumber", "lineNumber", "postingDate", "customerNumber",
@@ -93,3 +94,38 @@ def top_customers_by_sales(spark, root: str, n: int = 10) -> DataFrame:
     return top_n(totals, "bcCompanyId", "netAmount", "customerNumber", n).select(
         "bcCompanyId", F.col("rank").cast("int").alias("rank"), "customerNumber", "netAmount"
     )
+
+
+# SQL (DuckDB dialect) stating what the jobs above return.
+SALES_ANALYSIS_SQL = f"""SELECT l.bcCompanyId, l.bcCompanyName, 'Invoice' AS docClass, l.documentNumber, l.lineNumber,
+  h.postingDate, h.sellToCustomerNumber AS customerNumber, h.sellToCustomerName AS customerName, h.currencyCode,
+  h.salespersonCode, l.type AS lineType, l.itemNumber, l.description, l.variantCode, l.locationCode, l.quantity,
+  l.unitPrice, l.lineDiscountPercent, l.lineDiscountAmount, l.lineAmount, l.amountIncludingTax,
+  {", ".join(f"p.dimension{n}ValueCode" for n in range(1, 9))}
+FROM ({CURRENT_SQL["posted_sales_invoice_lines"]}) l
+JOIN ({CURRENT_SQL["posted_sales_invoices"]}) h ON h.bcCompanyId = l.bcCompanyId AND rtrim(h.number) = rtrim(l.documentNumber)
+LEFT JOIN ({DIMENSION_SET_PIVOT_SQL}) p ON p.dimensionSetId = l.dimensionSetId AND p.bcCompanyId = l.bcCompanyId
+  AND l.dimensionSetId <> 0"""
+
+SALES_BY_CUSTOMER_SQL = f"""SELECT bcCompanyId, customerNumber, year(postingDate) AS periodYear,
+  month(postingDate) AS periodMonth, currencyCode, max(customerName) AS customerName, sum(lineAmount) AS netAmount,
+  sum(amountIncludingTax) AS amountIncludingTax, sum(lineDiscountAmount) AS discountAmount,
+  count(DISTINCT documentNumber) AS documentCount
+FROM ({SALES_ANALYSIS_SQL}) s GROUP BY 1, 2, 3, 4, 5"""
+
+SALES_BY_ITEM_SQL = f"""SELECT bcCompanyId, itemNumber, year(postingDate) AS periodYear, month(postingDate) AS periodMonth,
+  locationCode, currencyCode, sum(quantity) AS quantity, sum(lineAmount) AS netAmount,
+  count(DISTINCT documentNumber) AS documentCount
+FROM ({SALES_ANALYSIS_SQL}) s WHERE lineType = 'Item' GROUP BY 1, 2, 3, 4, 5, 6"""
+
+SALES_BY_PERIOD_SQL = f"""SELECT bcCompanyId, year(postingDate) AS periodYear, month(postingDate) AS periodMonth,
+  currencyCode, salespersonCode, locationCode, sum(lineAmount) AS netAmount,
+  sum(amountIncludingTax) AS amountIncludingTax, count(DISTINCT documentNumber) AS documentCount,
+  count(DISTINCT customerNumber) AS customerCount
+FROM ({SALES_ANALYSIS_SQL}) s GROUP BY 1, 2, 3, 4, 5, 6"""
+
+TOP_CUSTOMERS_BY_SALES_SQL = f"""SELECT bcCompanyId, rank, customerNumber, netAmount FROM (
+  SELECT bcCompanyId, customerNumber, netAmount, CAST(row_number() OVER (PARTITION BY bcCompanyId
+    ORDER BY netAmount DESC NULLS LAST, customerNumber ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM (SELECT bcCompanyId, customerNumber, sum(lineAmount) AS netAmount FROM ({SALES_ANALYSIS_SQL}) s GROUP BY 1, 2))
+WHERE rank <= 10"""

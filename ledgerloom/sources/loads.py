@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 
 from ..functions.columns import as_date, env_key
 from ..functions.joins import broadcast_if_small
-from ..operators.current import resolve_latest
+from ..operators.current import current_state_sql, resolve_latest
 from ..session import work_path
 from . import catalog
 from .landing import Landing
@@ -182,3 +182,12 @@ def compact(landing: DataFrame, target: str) -> DataFrame:
 def compact_landing(spark: SparkSession, root: str, target: str | None = None, table: str = "sales_orders") -> DataFrame:
     target = target or work_path(spark, "compacted", table)
     return compact(Landing(spark, root).raw(table), target)
+
+
+# SQL (DuckDB dialect) stating what the loads return on a first run with default parameters.
+INCREMENTAL_PULL_SQL = "SELECT * FROM sales_orders"
+INCREMENTAL_EVENT_PULL_SQL = "SELECT * FROM document_events"
+BOUNDED_FIRST_LOAD_SQL = "SELECT * FROM gl_entries WHERE postingDate >= DATE '2025-01-01'"
+UNDO_RUN_SQL = """SELECT * FROM cust_ledger_entries WHERE _runNumber IS DISTINCT FROM
+  (SELECT _runNumber FROM cust_ledger_entries ORDER BY _loadedAt DESC, _runNumber DESC LIMIT 1)"""
+COMPACT_LANDING_SQL = current_state_sql("sales_orders", with_state=False)

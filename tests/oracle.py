@@ -63,3 +63,24 @@ def assert_same(df, con, sql, columns=None):
     assert not only_spark and not only_sql, (
         f"{len(s_rows)} spark rows vs {len(q_rows)} sql rows\nonly in spark: {only_spark}\nonly in sql: {only_sql}"
     )
+
+
+def tie_free_copy(src: str, dst: str) -> str:
+    """Copy the landing tables, dropping all but one of the rows that tie on both
+    version-order columns while differing in content (their winner is unspecified).
+    Nulls, replays, exact copies and repeated keys stay as they are."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in LANDING_TABLES:
+        con.execute(
+            f"""COPY (SELECT * EXCLUDE (_r, _k) FROM (
+                  SELECT *, rank() OVER w AS _r,
+                    dense_rank() OVER (PARTITION BY coalesce(_environment, ''), lower(id),
+                      coalesce(lastModifiedDateTime, TIMESTAMP '1900-01-01'), _loadedAt ORDER BY t::VARCHAR) AS _k
+                  FROM read_parquet('{src}/{t}.parquet') t
+                  WINDOW w AS (PARTITION BY coalesce(_environment, ''), lower(id)
+                               ORDER BY coalesce(lastModifiedDateTime, TIMESTAMP '1900-01-01') DESC, _loadedAt DESC))
+                WHERE NOT (_r = 1 AND _k > 1))
+              TO '{dst}/{t}.parquet' (FORMAT PARQUET)"""
+        )
+    return dst
