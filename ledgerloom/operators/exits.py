@@ -167,8 +167,10 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
     by-id exit.
     """
     cols = resolved.columns
+    # By-id exits carry no matchNumber and by-number exits no matchId, so both
+    # lookups read the same exit plan and share its shuffle.
     mine = exits.where(F.col("entitySet") == entity_set)
-    by_id = mine.where(F.col("matchKind") == "id").select(
+    by_id = mine.select(
         F.col("bcCompanyId").alias("_iCo"),
         F.col("_environment").alias("_iEnv"),
         F.col("matchId").alias("_iKey"),
@@ -177,7 +179,7 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
         F.col("exitRef").alias("_iRef"),
         F.col("sequence").alias("_iSeq"),
     )
-    by_number = mine.where(F.col("matchKind") == "number").select(
+    by_number = mine.select(
         F.col("bcCompanyId").alias("_nCo"),
         F.col("_environment").alias("_nEnv"),
         F.col("matchNumber").alias("_nKey"),
