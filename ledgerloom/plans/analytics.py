@@ -171,30 +171,29 @@ def monthly_net_sales(spark, root: str) -> DataFrame:
 def seasonal_forecast(monthly: DataFrame, horizon: int = 3, cutoff_months_back: int = 0) -> DataFrame:
     """Forecast the months after each company's last month (optionally after holding months back).
 
-    Forecast = the same month a year earlier, scaled by the ratio of the last
-    twelve known months to the twelve before them (trend), ratio bounded to
-    [0.5, 2]. Everything is a join or aggregate over the small monthly table.
+    Monthly sales are noisy, so the forecast is the mean of two estimates: the
+    level of the last twelve known months (a month without sales counts as
+    zero) and the same month a year earlier (seasonal naive, also returned as
+    the benchmark). Everything is a join or aggregate over the
+    small per-company monthly table.
     """
     last = monthly.groupBy("bcCompanyId").agg(F.max("periodStart").alias("_last"))
     known = monthly.join(last, "bcCompanyId").withColumn(
         "_cut", F.add_months("_last", -cutoff_months_back)
     ).where(F.col("periodStart") <= F.col("_cut"))
     lag_months = F.months_between("_cut", "periodStart")
-    scale = known.groupBy("bcCompanyId").agg(
-        F.sum(F.when(lag_months < 12, F.col("netSales"))).alias("_recent"),
-        F.sum(F.when((lag_months >= 12) & (lag_months < 24), F.col("netSales"))).alias("_prior"),
+    level = known.groupBy("bcCompanyId").agg(
+        (F.coalesce(F.sum(F.when(lag_months < 12, F.col("netSales"))), F.lit(0.0)) / 12).alias("_level")
     )
-    ratio = F.when(F.col("_prior") > 0, F.col("_recent") / F.col("_prior")).otherwise(F.lit(1.0))
-    scale = scale.withColumn("_ratio", F.least(F.greatest(ratio, F.lit(0.5)), F.lit(2.0))).drop("_recent", "_prior")
     cuts = known.select("bcCompanyId", "_cut").distinct()
     steps = cuts.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "periodStart", F.add_months("_cut", F.col("_h"))
     ).withColumn("_base", F.add_months("periodStart", -12))
     base = known.select("bcCompanyId", F.col("periodStart").alias("_base"), F.col("netSales").alias("_baseSales"))
-    out = steps.join(base, ["bcCompanyId", "_base"], "left").join(scale, "bcCompanyId", "left")
+    out = steps.join(base, ["bcCompanyId", "_base"], "left").join(level, "bcCompanyId", "left")
     return out.select(
         "bcCompanyId", "periodStart",
-        (F.coalesce(F.col("_baseSales"), F.lit(0.0)) * F.coalesce(F.col("_ratio"), F.lit(1.0))).alias("forecastAmount"),
+        ((F.col("_level") + F.coalesce(F.col("_baseSales"), F.col("_level"))) / 2).cast("double").alias("forecastAmount"),
         F.coalesce(F.col("_baseSales"), F.lit(0.0)).alias("seasonalNaive"),
     )
 

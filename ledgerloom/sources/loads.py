@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..functions.columns import as_date, env_key
 from ..functions.joins import broadcast_if_small
@@ -127,7 +128,8 @@ def _pull(spark, root, table, cursor, keys, state_path, target):
     pull = store.latest_version() + 1
     pulled = pull_since(source, cursor, keys, old)
     _dynamic_overwrite(pulled.withColumn("pull", F.lit(pull)), target, ["pull"])
-    written = spark.read.parquet(target).where(F.col("pull") == pull).select(*source.columns)
+    stored_schema = StructType(source.schema.fields + [StructField("pull", IntegerType())])
+    written = spark.read.schema(stored_schema).parquet(target).where(F.col("pull") == pull).select(*source.columns)
     keyed = written.withColumn("_key_env", env_key()) if "_key_env" in keys else written
     new = keyed.where(F.col(cursor).isNotNull()).groupBy(*keys).agg(F.max(cursor).alias("mark"))
     if old is not None:
