@@ -42,7 +42,7 @@ def document_chain_components(spark, root: str) -> DataFrame:
     lake = Landing(spark, root)
     ev = lake.raw("document_events").where(F.col("eventType").isin(*POSTING_EVENTS))
     inv = lake.current("posted_sales_invoices")
-    orders = lake.current("sales_orders")
+    orders = lake.resolved("sales_orders")
     edges = (
         ev.select("bcCompanyId", code("sourceDocumentNumber").alias("src"), code("documentNumber").alias("dst"))
         .unionByName(ev.select("bcCompanyId", code("sourceDocumentNumber").alias("src"),

@@ -53,6 +53,12 @@ class Landing:
             )
         return self.memo("current:" + table, lambda: cur.current_state(self.raw(table)))
 
+    def resolved(self, table: str) -> DataFrame:
+        """Current rows without lifecycle state, for uses that need no exit lookups."""
+        from ..operators import current as cur
+
+        return self.memo("resolved:" + table, lambda: cur.resolve_latest(self.raw(table)))
+
     def exits(self) -> DataFrame:
         from ..operators import exits
 
