@@ -81,8 +81,16 @@ EXIT_COLUMNS = (
 
 
 def _rule_frame(spark: SparkSession, entity_sets=None) -> DataFrame:
+    """The rule table as literal rows: a local relation planned on the JVM side."""
     rules = [r for r in exit_rules() if entity_sets is None or r[0] in entity_sets]
-    return spark.createDataFrame(rules, "ruleSet string, ruleEvent string, ruleDocType string, ruleKind string")
+    rows = [
+        F.struct(
+            F.lit(es).alias("ruleSet"), F.lit(ev).alias("ruleEvent"),
+            F.lit(dt).cast("string").alias("ruleDocType"), F.lit(kind).alias("ruleKind"),
+        )
+        for es, ev, dt, kind in rules
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def exit_candidates(events: DataFrame, entity_sets=None) -> DataFrame:
