@@ -31,10 +31,13 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> Da
     cols = [c for c in landing.columns if c != "_firstLoadedAt"]
     first = "_firstLoadedAt" if "_firstLoadedAt" in landing.columns else "_loadedAt"
     keyed = landing.withColumn("id", norm_id("id")).withColumn(ENV_KEY, env_key())
-    order = []
-    if order_by_source_clock and "lastModifiedDateTime" in cols:
-        order.append(source_clock().desc())
-    order += [F.col("_loadedAt").desc(), row_hash(cols).desc()]
+    clock = [source_clock().desc()] if "lastModifiedDateTime" in cols else []
+    if order_by_source_clock:
+        order = [*clock, F.col("_loadedAt").desc()]
+    else:
+        # Load time decides; versions of one load follow their source clock.
+        order = [F.col("_loadedAt").desc(), *clock]
+    order.append(row_hash(cols).desc())
     by_key = Window.partitionBy(ENV_KEY, "id")
     ranked = (
         keyed.withColumn("_firstLoadedAt", F.min(first).over(by_key))
@@ -65,7 +68,8 @@ def latest_by_load_time(landing: DataFrame) -> DataFrame:
 
 def current_state_sql(table: str, with_state: bool = True, order_by_source_clock: bool = True) -> str:
     """SQL (DuckDB dialect) stating the current state of a landing table."""
-    order = "coalesce(lastModifiedDateTime, TIMESTAMP '1900-01-01') DESC, " if order_by_source_clock else ""
+    clock = "coalesce(t.lastModifiedDateTime, TIMESTAMP '1900-01-01') DESC"
+    order = f"{clock}, t._loadedAt DESC" if order_by_source_clock else f"t._loadedAt DESC, {clock}"
     state = (
         ", 'Active' AS _rowState, CAST(NULL AS TIMESTAMP) AS _exitedAt, CAST(NULL AS VARCHAR) AS _exitRef"
         if with_state else ""
@@ -74,5 +78,5 @@ def current_state_sql(table: str, with_state: bool = True, order_by_source_clock
   SELECT t.* REPLACE (lower(t.id) AS id),
     min(t._loadedAt) OVER (PARTITION BY coalesce(t._environment, ''), lower(t.id)) AS _firstLoadedAt,
     row_number() OVER (PARTITION BY coalesce(t._environment, ''), lower(t.id)
-                       ORDER BY {order}t._loadedAt DESC) AS _rn
+                       ORDER BY {order}) AS _rn
   FROM {table} t) WHERE _rn = 1"""

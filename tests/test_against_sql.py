@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from ledgerloom.operators import exits
-from ledgerloom.plans import health, inventory, ledger, lifecycle, quality, receivables, sales, tables
+from ledgerloom.plans import ledger_documents, health, inventory, ledger, lifecycle, quality, receivables, sales, tables
 from ledgerloom.sources import loads
 from ledgerloom.streaming import jobs as streams
 
@@ -78,6 +78,8 @@ PAIRS = [
     (streams.stream_current_state, tables.CURRENT_CUST_LEDGER_ENTRIES_SQL),
     (streams.stream_document_exits, exits.SALES_DOCUMENT_EXITS_SQL),
     (streams.stream_event_gap_monitor, tables.EVENT_SEQUENCE_GAPS_SQL),
+    (ledger_documents.ledger_documents, ledger_documents.LEDGER_DOCUMENTS_SQL),
+    (ledger_documents.latest_by_load_time, ledger_documents.LATEST_BY_LOAD_TIME_SQL),
 ]
 
 
