@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Large scans: fewer, fuller input splits and shuffle partitions sized at
+    # run time, so partition counts follow the data rather than a constant.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
@@ -38,13 +42,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if none is named."""
+    """Return the shared checkpoint folder, setting a local one only if none is named.
+
+    On a cluster an unnamed folder is an error: a machine-local folder would
+    not survive the loss of that machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     named = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # A local session without a named folder (tests, a laptop) gets its own.
         named = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", named)
     sc.setCheckpointDir(named)
