@@ -62,7 +62,7 @@ TB_COLUMNS = [
 ]
 
 
-def with_fiscal_period(gl: DataFrame, periods: DataFrame) -> DataFrame:
+def with_fiscal_period(gl: DataFrame, periods: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Match each entry to every fiscal period of its company that covers its posting date.
 
     Periods are a small, fixed-size table; when proven small it is broadcast so
@@ -78,7 +78,7 @@ def with_fiscal_period(gl: DataFrame, periods: DataFrame) -> DataFrame:
         F.col("periodNumber").alias("_fNum"),
         F.col("name").alias("_fName"),
     )
-    small, ok = broadcast_if_small(p)
+    small, ok = broadcast_if_small(p) if max_broadcast_rows is None else broadcast_if_small(p, max_broadcast_rows)
     in_range = (gl.postingDate >= F.col("_fStart")) & (
         gl.postingDate <= F.coalesce(F.col("_fEnd"), F.lit(OPEN_END))
     )

@@ -17,6 +17,7 @@ from ..operators import current as cur
 from ..operators import exits as ex
 from ..operators import gaps as gp
 from ..session import work_path
+from ..sources.landing import DEFAULT_LAYOUT
 from .upsert import BucketedTable, run_available, stream_source
 
 log = logging.getLogger(__name__)
@@ -30,12 +31,13 @@ def current_state_table(spark: SparkSession, path: str, buckets: int = 16) -> Bu
 
 
 def stream_current_state(spark: SparkSession, root: str, table: str = "cust_ledger_entries",
-                         target: str | None = None, checkpoint: str | None = None, buckets: int = 16) -> DataFrame:
+                         target: str | None = None, checkpoint: str | None = None, buckets: int = 16,
+                         layout: str = DEFAULT_LAYOUT) -> DataFrame:
     """Keep the current table up to date from the landing table read as a stream."""
     target = target or work_path(spark, "stream_current", table)
     checkpoint = checkpoint or target + "_checkpoint"
     sink = current_state_table(spark, target, buckets)
-    run_available(stream_source(spark, root, table), lambda df, _id: sink.upsert(df), checkpoint)
+    run_available(stream_source(spark, root, table, layout), lambda df, _id: sink.upsert(df), checkpoint)
     stored = spark.read.parquet(target).drop("_bucket")
     return cur.with_active_state(stored)
 
@@ -46,7 +48,8 @@ def exit_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedTab
 
 
 def stream_document_exits(spark: SparkSession, root: str, target: str | None = None,
-                          checkpoint: str | None = None, buckets: int = 16) -> DataFrame:
+                          checkpoint: str | None = None, buckets: int = 16,
+                          layout: str = DEFAULT_LAYOUT) -> DataFrame:
     """Maintain the sales document exit table from the event feed read as a stream."""
     target = target or work_path(spark, "stream_exits")
     checkpoint = checkpoint or target + "_checkpoint"
@@ -55,7 +58,7 @@ def stream_document_exits(spark: SparkSession, root: str, target: str | None = N
     def handle(batch: DataFrame, _id: int) -> None:
         sink.upsert(ex.exit_candidates(batch, ex.SALES_ENTITY_SETS))
 
-    run_available(stream_source(spark, root, "document_events"), handle, checkpoint)
+    run_available(stream_source(spark, root, "document_events", layout), handle, checkpoint)
     return spark.read.parquet(target).select(*ex.EXIT_COLUMNS)
 
 
@@ -114,11 +117,11 @@ class GapMonitor:
 
 
 def stream_event_gap_monitor(spark: SparkSession, root: str, target: str | None = None,
-                             checkpoint: str | None = None) -> DataFrame:
+                             checkpoint: str | None = None, layout: str = DEFAULT_LAYOUT) -> DataFrame:
     """Watch the event stream for lost sequence numbers; return the gaps known after the stream."""
     target = target or work_path(spark, "gap_monitor")
     checkpoint = checkpoint or target + "_checkpoint"
     monitor = GapMonitor(spark, target)
-    run_available(stream_source(spark, root, "document_events"), monitor.handle, checkpoint)
+    run_available(stream_source(spark, root, "document_events", layout), monitor.handle, checkpoint)
     state = monitor.latest()
     return gp.gaps_between(state)

@@ -174,3 +174,18 @@ def test_pivot_join_never_multiplies_rows(spark):
     assert len(out) == 6
     by_set = {(r.dimensionSetId, r.dimension1ValueCode, r.dimension3ValueCode) for r in out}
     assert (1, "SALES", None) in by_set and (2, None, "P1") in by_set and (0, None, None) in by_set
+
+
+def test_fiscal_range_join_fallback_equals_broadcast(spark, data_root):
+    import os
+
+    from ledgerloom.plans.ledger import with_fiscal_period
+    from ledgerloom.sources.landing import Landing
+
+    lake = Landing(spark, os.path.join(data_root, "sf0.01"))
+    gl = lake.current("gl_entries").select("id", "_environment", "bcCompanyId", "postingDate")
+    periods = lake.current("fiscal_periods")
+    cols = ["id", "_environment", "_fStart", "_fEnd", "_fName"]
+    broadcast = with_fiscal_period(gl, periods).select(*cols)
+    expanded = with_fiscal_period(gl, periods, max_broadcast_rows=0).select(*cols)
+    assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, expanded.collect()), key=repr)
