@@ -321,3 +321,65 @@ DATE_DIMENSION_SQL = """SELECT d::DATE AS date, year(d) AS year, quarter(d) AS q
   date_trunc('month', d)::DATE AS monthStart
 FROM (SELECT unnest(generate_series(min(postingDate)::TIMESTAMP, max(postingDate)::TIMESTAMP, INTERVAL 1 DAY)) AS d
       FROM gl_entries)"""
+
+
+def totaling_ranges(accounts: DataFrame) -> DataFrame:
+    """Each Total account's totaling filter ('1000..1999|4000') as inclusive (from, to) code ranges."""
+    parts = accounts.where(F.coalesce(F.trim("totaling"), F.lit("")) != "").select(
+        "bcCompanyId", code("number").alias("totalAccountNumber"), F.col("displayName").alias("accountName"),
+        "totaling", F.explode(F.split("totaling", r"\|")).alias("_part"),
+    )
+    bounds = F.split(F.trim("_part"), r"\.\.")
+    return parts.select(
+        "bcCompanyId", "totalAccountNumber", "accountName", "totaling",
+        F.trim(bounds[0]).alias("_from"),
+        F.trim(F.when(F.size(bounds) > 1, bounds[1]).otherwise(bounds[0])).alias("_to"),
+    )
+
+
+def gl_total_account_balances(spark, root: str, as_of=None) -> DataFrame:
+    """Balance of every Total account: the G/L entries of all account numbers in its totaling ranges.
+
+    Entries are first summed per (company, account), a table the size of the
+    chart of accounts, so the range join runs over two small tables (the range
+    side broadcast after a size check). A posting account inside two ranges of
+    one total counts once.
+    """
+    lake = Landing(spark, root)
+    gl = _entries(lake)
+    if as_of is not None:
+        gl = gl.where(F.col("postingDate") <= F.lit(as_date(as_of)))
+    per_account = gl.groupBy(F.col("bcCompanyId").alias("_gCo"), F.col("accountNumber").alias("_gNum")).agg(
+        F.sum("debitAmount").alias("_debit"), F.sum("creditAmount").alias("_credit"),
+        F.sum("amount").alias("_net"), F.count(F.lit(1)).alias("_n"),
+    )
+    ranges, _ = broadcast_if_small(totaling_ranges(lake.current("gl_accounts")))
+    pairs = per_account.join(
+        ranges,
+        (per_account._gCo == ranges.bcCompanyId) & (per_account._gNum >= ranges._from)
+        & (per_account._gNum <= ranges._to),
+        "inner",
+    ).dropDuplicates(["bcCompanyId", "totalAccountNumber", "accountName", "totaling", "_gNum"])
+    return pairs.groupBy(
+        "bcCompanyId", F.col("totalAccountNumber").alias("accountNumber"), "accountName", "totaling"
+    ).agg(
+        F.sum("_debit").cast(MONEY).alias("debitAmount"),
+        F.sum("_credit").cast(MONEY).alias("creditAmount"),
+        F.sum("_net").cast(MONEY).alias("netChange"),
+        F.countDistinct("_gNum").alias("postingAccountCount"),
+        F.sum("_n").cast("bigint").alias("entryCount"),
+    )
+
+
+GL_TOTAL_ACCOUNT_BALANCES_SQL = f"""WITH g AS (SELECT bcCompanyId, rtrim(accountNumber) AS num, sum(debitAmount) AS d,
+    sum(creditAmount) AS c, sum(amount) AS a, count(*) AS n FROM ({CURRENT_SQL["gl_entries"]}) x GROUP BY 1, 2),
+r AS (SELECT bcCompanyId, rtrim(number) AS totalAccountNumber, displayName AS accountName, totaling,
+    trim(split_part(trim(p), '..', 1)) AS lo,
+    trim(CASE WHEN strpos(p, '..') > 0 THEN split_part(trim(p), '..', 2) ELSE trim(p) END) AS hi
+  FROM (SELECT *, unnest(string_split(totaling, '|')) AS p FROM ({CURRENT_SQL["gl_accounts"]}) y
+        WHERE coalesce(trim(totaling), '') <> '')),
+pairs AS (SELECT DISTINCT r.bcCompanyId, r.totalAccountNumber, r.accountName, r.totaling, g.num, g.d, g.c, g.a, g.n
+  FROM g JOIN r ON g.bcCompanyId = r.bcCompanyId AND g.num >= r.lo AND g.num <= r.hi)
+SELECT bcCompanyId, totalAccountNumber AS accountNumber, accountName, totaling, sum(d) AS debitAmount,
+  sum(c) AS creditAmount, sum(a) AS netChange, count(DISTINCT num) AS postingAccountCount, sum(n) AS entryCount
+FROM pairs GROUP BY 1, 2, 3, 4"""

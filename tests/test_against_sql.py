@@ -67,6 +67,8 @@ PAIRS = [
     (quality.data_quality_summary, quality.DATA_QUALITY_SUMMARY_SQL),
     (quality.fiscal_period_overlaps, quality.FISCAL_PERIOD_OVERLAPS_SQL),
     (quality.invoice_line_total_mismatch, quality.INVOICE_LINE_TOTAL_MISMATCH_SQL),
+    (quality.customer_entry_remaining_check, quality.CUSTOMER_ENTRY_REMAINING_CHECK_SQL),
+    (ledger.gl_total_account_balances, ledger.GL_TOTAL_ACCOUNT_BALANCES_SQL),
     (health.load_health, health.LOAD_HEALTH_SQL),
     (health.load_run_audit, health.LOAD_RUN_AUDIT_SQL),
     (tables.event_sequence_gaps, tables.EVENT_SEQUENCE_GAPS_SQL),
