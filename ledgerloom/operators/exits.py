@@ -175,10 +175,10 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
     by-id exit.
     """
     cols = resolved.columns
-    # By-id exits carry no matchNumber and by-number exits no matchId, so both
-    # lookups read the same exit plan and share its shuffle.
+    # matchKind is part of the newest-exit window key, so each filter below
+    # reaches the event scan: each lookup shuffles only its own kind of exit.
     mine = exits.where(F.col("entitySet") == entity_set)
-    by_id = mine.select(
+    by_id = mine.where(F.col("matchKind") == "id").select(
         F.col("bcCompanyId").alias("_iCo"),
         F.col("_environment").alias("_iEnv"),
         F.col("matchId").alias("_iKey"),
@@ -187,7 +187,7 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
         F.col("exitRef").alias("_iRef"),
         F.col("sequence").alias("_iSeq"),
     )
-    by_number = mine.select(
+    by_number = mine.where(F.col("matchKind") == "number").select(
         F.col("bcCompanyId").alias("_nCo"),
         F.col("_environment").alias("_nEnv"),
         F.col("matchNumber").alias("_nKey"),
