@@ -71,9 +71,18 @@ def as_date(value: _dt.date | str | None) -> _dt.date:
     return value
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def row_hash(columns: list[str]) -> Column:
-    """A stable 64-bit hash of a whole row, used as the last tie-break."""
-    return F.xxhash64(*[F.col(c) for c in columns])
+    """A stable 64-bit hash of a whole row, used as the last tie-break.
+
+    Written as one SQL expression: a wide table then costs one call to the
+    JVM instead of one per column.
+    """
+    return F.expr("xxhash64(" + ", ".join(quoted(c) for c in columns) + ")")
 
 
 def typed_null(data_type: str) -> Column:

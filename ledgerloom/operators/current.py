@@ -30,7 +30,7 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> Da
     """
     cols = [c for c in landing.columns if c != "_firstLoadedAt"]
     first = "_firstLoadedAt" if "_firstLoadedAt" in landing.columns else "_loadedAt"
-    keyed = landing.withColumn("id", norm_id("id")).withColumn(ENV_KEY, env_key())
+    keyed = landing.withColumns({"id": norm_id("id"), ENV_KEY: env_key()})
     clock = [source_clock().desc()] if "lastModifiedDateTime" in cols else []
     if order_by_source_clock:
         order = [*clock, F.col("_loadedAt").desc()]
@@ -39,21 +39,22 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> Da
         order = [F.col("_loadedAt").desc(), *clock]
     order.append(row_hash(cols).desc())
     by_key = Window.partitionBy(ENV_KEY, "id")
-    ranked = (
-        keyed.withColumn("_firstLoadedAt", F.min(first).over(by_key))
-        .withColumn("_version", F.row_number().over(by_key.orderBy(*order)))
-        .where(F.col("_version") == 1)
-    )
-    return ranked.select(*cols, "_firstLoadedAt")
+    ranked = keyed.withColumns({
+        "_firstLoadedAt": F.min(first).over(by_key),
+        "_version": F.row_number().over(by_key.orderBy(*order)),
+    }).where(F.col("_version") == 1)
+    out = ranked.drop("_version", ENV_KEY)
+    # _firstLoadedAt always comes last, also when the input carried it.
+    return out if out.columns[-1] == "_firstLoadedAt" else out.select(*cols, "_firstLoadedAt")
 
 
 def with_active_state(current: DataFrame) -> DataFrame:
     """Record sets that never exit are always Active."""
-    return (
-        current.withColumn("_rowState", F.lit("Active"))
-        .withColumn("_exitedAt", F.lit(None).cast("timestamp_ntz"))
-        .withColumn("_exitRef", F.lit(None).cast("string"))
-    )
+    return current.withColumns({
+        "_rowState": F.lit("Active"),
+        "_exitedAt": F.lit(None).cast("timestamp_ntz"),
+        "_exitRef": F.lit(None).cast("string"),
+    })
 
 
 def current_state(landing: DataFrame) -> DataFrame:

@@ -80,17 +80,15 @@ EXIT_COLUMNS = (
 )
 
 
+def _sql_text(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("'", "''") + "'"
+
+
 def _rule_frame(spark: SparkSession, entity_sets=None) -> DataFrame:
-    """The rule table as literal rows: a local relation planned on the JVM side."""
+    """The rule table as a VALUES relation: one local table, parsed in a single call."""
     rules = [r for r in exit_rules() if entity_sets is None or r[0] in entity_sets]
-    rows = [
-        F.struct(
-            F.lit(es).alias("ruleSet"), F.lit(ev).alias("ruleEvent"),
-            F.lit(dt).cast("string").alias("ruleDocType"), F.lit(kind).alias("ruleKind"),
-        )
-        for es, ev, dt, kind in rules
-    ]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    rows = ", ".join("(" + ", ".join(_sql_text(v) for v in rule) + ")" for rule in rules)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS rules(ruleSet, ruleEvent, ruleDocType, ruleKind)")
 
 
 def exit_candidates(events: DataFrame, entity_sets=None) -> DataFrame:
