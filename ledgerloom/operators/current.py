@@ -8,10 +8,17 @@ earliest load of the key. Replays and exact copies of a version change nothing.
 The resolution is one shuffle on (environment key, id) followed by a sort
 inside each partition: the environment key is materialised as a column first so
 both window functions share one partitioning.
+
+Versions that tie on source clock and load time are ordered by their place in
+the landing files (file, row index), which Parquet scans supply without
+reading any other column, so a report that needs five columns of a wide table
+reads five columns. Input that does not come straight from files falls back to
+a hash of the whole row. Either way the winner is the same on every rerun.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,24 +37,33 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> Da
     """
     cols = [c for c in landing.columns if c != "_firstLoadedAt"]
     first = "_firstLoadedAt" if "_firstLoadedAt" in landing.columns else "_loadedAt"
-    keyed = landing.withColumns({"id": norm_id("id"), ENV_KEY: env_key()})
+    keyed, tie = _with_tie_break(landing.withColumns({"id": norm_id("id"), ENV_KEY: env_key()}), cols)
     clock = [source_clock().desc()] if "lastModifiedDateTime" in cols else []
     if order_by_source_clock:
         order = [*clock, F.col("_loadedAt").desc()]
     else:
         # Load time decides; versions of one load follow their source clock.
         order = [F.col("_loadedAt").desc(), *clock]
-    order.append(row_hash(cols).desc())
+    order.extend(F.col(c).desc() for c in tie)
     by_key = Window.partitionBy(ENV_KEY, "id")
     ranked = keyed.withColumns({
         "_firstLoadedAt": F.min(first).over(by_key),
         "_version": F.row_number().over(by_key.orderBy(*order)),
     }).where(F.col("_version") == 1)
-    out = ranked.drop("_version", ENV_KEY)
+    out = ranked.drop("_version", ENV_KEY, *tie)
     # _firstLoadedAt always comes last, also when the input carried it.
     return out if out.columns[-1] == "_firstLoadedAt" else out.select(*cols, "_firstLoadedAt")
 
 
+def _with_tie_break(keyed: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add the last version-order key: the row's place in its file, else a whole-row hash."""
+    try:
+        place = {"_tieFile": F.xxhash64(F.col("_metadata.file_path")), "_tieRow": F.col("_metadata.row_index")}
+        return keyed.withColumns(place), list(place)
+    except AnalysisException:
+        return keyed.withColumn("_tieRow", row_hash(cols)), ["_tieRow"]
+
+
 def with_active_state(current: DataFrame) -> DataFrame:
     """Record sets that never exit are always Active."""
     return current.withColumns({

@@ -54,6 +54,23 @@ def test_replays_and_copies_change_nothing(spark):
     assert a == b
 
 
+def test_ties_read_from_files_resolve_the_same_way_and_prune_columns(spark, tmp_path):
+    # Versions of one record that tie on source clock and load time but differ:
+    # the winner is whichever the files order last, the same on every read.
+    rows = [("k%d" % (i % 5), "c1", "v%d" % i, ts(1), "production", ts(2), "r1") for i in range(40)]
+    path = str(tmp_path / "tied")
+    spark.createDataFrame(rows, VERSION_DDL).repartition(3).write.parquet(path)
+    picks = [
+        sorted(tuple(r) for r in current.resolve_latest(spark.read.parquet(path)).select("id", "v").collect())
+        for _ in range(3)
+    ]
+    assert picks[0] == picks[1] == picks[2]
+    assert [r[0] for r in picks[0]] == ["k0", "k1", "k2", "k3", "k4"]
+    narrow = current.resolve_latest(spark.read.parquet(path)).select("id", "bcCompanyId")
+    scan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "v:string" not in scan and "_runNumber" not in scan
+
+
 ORDER_DDL = "id string, bcCompanyId string, number string, lastModifiedDateTime timestamp_ntz, _environment string, " \
             "_loadedAt timestamp_ntz, _runNumber string"
 EVENT_DDL = "id string, bcCompanyId string, sequence bigint, eventType string, occurredAt timestamp_ntz, " \
