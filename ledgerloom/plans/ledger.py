@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, OPEN_END, as_date, code, env_key, month_name, month_start
+from ..functions.columns import MONEY, OPEN_END, as_date, code, env_key, month_name, month_start, months_touched
 from ..functions.joins import broadcast_if_small
 from ..operators.dimensions import value_code_columns, with_dimensions
 from ..sources.landing import Landing
@@ -49,8 +49,6 @@ def general_ledger_detail(spark, root: str) -> DataFrame:
     return with_dimensions(gl, lake.dimension_pivot(), value_code_columns()).select(*GL_DETAIL_COLUMNS)
 
 
-OPEN_PERIOD_MONTHS = 1200
-
 TB_GROUP = [
     "bcCompanyId", "bcCompanyName", "accountNumber", "fiscalYear", "fiscalPeriodNumber", "fiscalPeriodName",
     "periodStart", "periodEnd", "calendarFallback", *value_code_columns(),
@@ -84,17 +82,7 @@ def with_fiscal_period(gl: DataFrame, periods: DataFrame, max_broadcast_rows: in
     )
     if ok:
         return gl.join(small, (gl.bcCompanyId == F.col("_fCo")) & in_range, "left")
-    # An open period is expanded over a century past its start.
-    months = p.withColumn(
-        "_fMonth",
-        F.explode(
-            F.sequence(
-                month_start("_fStart"),
-                month_start(F.coalesce(F.col("_fEnd"), F.add_months(F.col("_fStart"), OPEN_PERIOD_MONTHS))),
-                F.expr("interval 1 month"),
-            )
-        ),
-    )
+    months = p.withColumn("_fMonth", F.explode(months_touched("_fStart", "_fEnd")))
     keyed = gl.withColumn("_gMonth", month_start("postingDate"))
     return keyed.join(
         months, (keyed.bcCompanyId == months._fCo) & (keyed._gMonth == months._fMonth) & in_range, "left"

@@ -206,3 +206,41 @@ def test_fiscal_range_join_fallback_equals_broadcast(spark, data_root):
     broadcast = with_fiscal_period(gl, periods).select(*cols)
     expanded = with_fiscal_period(gl, periods, max_broadcast_rows=0).select(*cols)
     assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, expanded.collect()), key=repr)
+
+
+def test_fiscal_overlaps_by_month_match_brute_force(spark, tmp_path):
+    from ledgerloom.plans.quality import fiscal_period_overlaps
+    from ledgerloom.sources import catalog
+
+    d = dt.date
+    periods = [  # (id, company, start, end); made-up calendars with odd rows
+        ("p1", "c1", d(2025, 1, 1), d(2025, 3, 31)),
+        ("p2", "c1", d(2025, 3, 15), d(2025, 6, 30)),  # overlaps p1 over March
+        ("p3", "c1", d(2025, 2, 1), None),  # open-ended: overlaps everything after it starts
+        ("p4", "c1", d(2025, 5, 10), d(2025, 4, 1)),  # ends before it starts
+        ("p5", "c1", None, d(2025, 12, 31)),  # no start
+        ("p6", "c2", d(2025, 1, 1), d(2025, 1, 31)),
+        ("p7", "c2", d(2025, 1, 31), d(2025, 2, 28)),  # shares one day with p6
+        ("p8", "c2", d(2025, 3, 1), d(2025, 3, 31)),
+    ]
+    cols = catalog.columns("fiscal_periods")
+    rows = []
+    for pid, co, start, end in periods:
+        values = dict.fromkeys(cols)
+        values.update(id=pid, bcCompanyId=co, name=pid, startingDate=start, endingDate=end,
+                      _loadedAt=ts(0), _runNumber="r1", lastModifiedDateTime=ts(0))
+        rows.append(tuple(values[c] for c in cols))
+    spark.createDataFrame(rows, catalog.schema("fiscal_periods")).write.parquet(str(tmp_path / "fiscal_periods.parquet"))
+
+    far = d(9999, 12, 31)
+    expected = set()
+    for a in periods:
+        for b in periods:
+            if a[1] != b[1] or a[0] == b[0] or a[2] is None or b[2] is None:
+                continue
+            if a[2] <= (b[3] or far) and b[2] <= (a[3] or far) and (a[2], a[0]) < (b[2], b[0]):
+                expected.add((a[1], a[0], b[0]))
+    got = [(r.bcCompanyId, r.firstId, r.secondId) for r in fiscal_period_overlaps(spark, str(tmp_path)).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
+    assert ("c2", "p6", "p7") in expected and ("c1", "p3", "p4") in expected
