@@ -53,24 +53,34 @@ def dimension_set_pivot(sets: DataFrame) -> DataFrame:
     return sets.groupBy("dimensionSetId", "bcCompanyId").agg(*aggs)
 
 
+# Facts without a dimension set are spread over this many join keys per company.
+UNSET_SPREAD = 1024
+
+
 def with_dimensions(facts: DataFrame, pivot: DataFrame, columns: list[str] | None = None,
                     set_column: str = "dimensionSetId") -> DataFrame:
     """Left-join the pivot on (set, company); set 0 or null gives null dimensions.
 
     The pivot grows with the data, so no broadcast is forced: adaptive execution
     broadcasts it at run time when its measured size is small, and otherwise
-    splits skewed partitions of the hot shared sets.
+    splits skewed partitions of the hot shared sets. Facts without a set (0 or
+    null, often a large share of all rows) would all meet in one partition per
+    company; they get a join key spread by a hash of their record id instead,
+    and the residual condition keeps them from matching any set.
     """
     wanted = columns or pivot_columns()
     right = pivot.select(
         F.col("dimensionSetId").alias("_pSet"), F.col("bcCompanyId").alias("_pCo"), *wanted
     )
+    has_set = facts[set_column].isNotNull() & (facts[set_column] != F.lit(0))
+    spread = F.pmod(F.xxhash64("id"), F.lit(UNSET_SPREAD)) if "id" in facts.columns else F.lit(0)
+    keyed = facts.withColumn("_fSet", F.when(has_set, facts[set_column]).otherwise(-1 - spread))
     cond = (
-        (facts[set_column] == right._pSet)
-        & (facts.bcCompanyId == right._pCo)
-        & (facts[set_column] != F.lit(0))
+        (keyed._fSet == right._pSet)
+        & (keyed.bcCompanyId == right._pCo)
+        & (keyed[set_column] != F.lit(0))
     )
-    return facts.join(right, cond, "left").drop("_pSet", "_pCo")
+    return keyed.join(right, cond, "left").drop("_fSet", "_pSet", "_pCo")
 
 
 def dimension_set_pivot_sql(current_entries_sql: str) -> str:

@@ -193,6 +193,24 @@ def test_pivot_join_never_multiplies_rows(spark):
     assert (1, "SALES", None) in by_set and (2, None, "P1") in by_set and (0, None, None) in by_set
 
 
+def test_facts_without_a_set_spread_and_never_match(spark):
+    # Pivot rows for set 0 and for negative sets must not attach to facts
+    # without a set, whatever join key those facts are spread over.
+    pivot = spark.createDataFrame(
+        [(s, "c1", f"v{s}") for s in range(-1100, 3)],
+        "dimensionSetId bigint, bcCompanyId string, dimension1ValueCode string",
+    )
+    facts = spark.createDataFrame(
+        [(f"e{i}", 0 if i % 3 else None, "c1") for i in range(3000)] + [("x1", 1, "c1"), ("x2", -5, "c1")],
+        "id string, dimensionSetId bigint, bcCompanyId string",
+    )
+    out = with_dimensions(facts, pivot, ["dimension1ValueCode"])
+    rows = {r.id: r.dimension1ValueCode for r in out.collect()}
+    assert len(rows) == out.count() == 3002
+    assert rows["x1"] == "v1" and rows["x2"] == "v-5"
+    assert all(rows[f"e{i}"] is None for i in range(3000))
+
+
 def test_fiscal_range_join_fallback_equals_broadcast(spark, data_root):
     import os
 
