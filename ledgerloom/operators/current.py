@@ -10,15 +10,15 @@ inside each partition: the environment key is materialised as a column first so
 both window functions share one partitioning.
 
 Versions that tie on source clock and load time are ordered by their place in
-the landing files (file, row index), which Parquet scans supply without
-reading any other column, so a report that needs five columns of a wide table
-reads five columns. Input that does not come straight from files falls back to
-a hash of the whole row. Either way the winner is the same on every rerun.
+the landing files (file, row index) when the input is a file scan
+(``from_files=True``): Parquet scans supply it without reading any other
+column, so a report that needs five columns of a wide table reads five
+columns. Other input (streaming batches, merged tables) is ordered by a hash
+of the whole row. Either way the winner is the same on every rerun.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from ..functions.columns import env_key, norm_id, row_hash, source_clock
 ENV_KEY = "_envKey"
 
 
-def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> DataFrame:
+def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True, from_files: bool = False) -> DataFrame:
     """Newest version per (environment key, lower-cased id), plus ``_firstLoadedAt``.
 
     Input that already carries ``_firstLoadedAt`` (a current table merged with
@@ -37,7 +37,7 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> Da
     """
     cols = [c for c in landing.columns if c != "_firstLoadedAt"]
     first = "_firstLoadedAt" if "_firstLoadedAt" in landing.columns else "_loadedAt"
-    keyed, tie = _with_tie_break(landing.withColumns({"id": norm_id("id"), ENV_KEY: env_key()}), cols)
+    keyed, tie = _with_tie_break(landing.withColumns({"id": norm_id("id"), ENV_KEY: env_key()}), cols, from_files)
     clock = [source_clock().desc()] if "lastModifiedDateTime" in cols else []
     if order_by_source_clock:
         order = [*clock, F.col("_loadedAt").desc()]
@@ -55,13 +55,12 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True) -> Da
     return out if out.columns[-1] == "_firstLoadedAt" else out.select(*cols, "_firstLoadedAt")
 
 
-def _with_tie_break(keyed: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+def _with_tie_break(keyed: DataFrame, cols: list[str], from_files: bool) -> tuple[DataFrame, list[str]]:
     """Add the last version-order key: the row's place in its file, else a whole-row hash."""
-    try:
+    if from_files:
         place = {"_tieFile": F.xxhash64(F.col("_metadata.file_path")), "_tieRow": F.col("_metadata.row_index")}
         return keyed.withColumns(place), list(place)
-    except AnalysisException:
-        return keyed.withColumn("_tieRow", row_hash(cols)), ["_tieRow"]
+    return keyed.withColumn("_tieRow", row_hash(cols)), ["_tieRow"]
 
 
 def with_active_state(current: DataFrame) -> DataFrame:
@@ -73,14 +72,14 @@ def with_active_state(current: DataFrame) -> DataFrame:
     })
 
 
-def current_state(landing: DataFrame) -> DataFrame:
+def current_state(landing: DataFrame, from_files: bool = False) -> DataFrame:
     """Current rows of a record set without a lifecycle: resolved, state Active."""
-    return with_active_state(resolve_latest(landing))
+    return with_active_state(resolve_latest(landing, from_files=from_files))
 
 
-def latest_by_load_time(landing: DataFrame) -> DataFrame:
+def latest_by_load_time(landing: DataFrame, from_files: bool = False) -> DataFrame:
     """Current rows of a fully refreshed feed: the newest load wins."""
-    return with_active_state(resolve_latest(landing, order_by_source_clock=False))
+    return with_active_state(resolve_latest(landing, order_by_source_clock=False, from_files=from_files))
 
 
 def current_state_sql(table: str, with_state: bool = True, order_by_source_clock: bool = True) -> str:

@@ -56,7 +56,7 @@ def ledger_documents(spark, root: str) -> DataFrame:
 def latest_by_load_time(spark, root: str, table: str = "detailed_cust_ledger_entries") -> DataFrame:
     """Current state of a feed refreshed in full: the newest load of each record wins,
     whatever its source clock says (here the detailed ledger's application feed)."""
-    return load_time_state(Landing(spark, root).raw(table))
+    return load_time_state(Landing(spark, root).raw(table), from_files=True)
 
 
 # SQL (DuckDB dialect) stating what the jobs above return.

@@ -48,16 +48,16 @@ class Landing:
             return self.memo(
                 "current:" + table,
                 lambda: exits.with_derived_state(
-                    cur.resolve_latest(self.raw(table)), self.exits(), "salesOrders"
+                    cur.resolve_latest(self.raw(table), from_files=True), self.exits(), "salesOrders"
                 ),
             )
-        return self.memo("current:" + table, lambda: cur.current_state(self.raw(table)))
+        return self.memo("current:" + table, lambda: cur.current_state(self.raw(table), from_files=True))
 
     def resolved(self, table: str) -> DataFrame:
         """Current rows without lifecycle state, for uses that need no exit lookups."""
         from ..operators import current as cur
 
-        return self.memo("resolved:" + table, lambda: cur.resolve_latest(self.raw(table)))
+        return self.memo("resolved:" + table, lambda: cur.resolve_latest(self.raw(table), from_files=True))
 
     def exits(self) -> DataFrame:
         from ..operators import exits

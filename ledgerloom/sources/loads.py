@@ -175,15 +175,15 @@ def undo_run(spark: SparkSession, root: str, run: str | None = None, target: str
     return spark.read.schema(source.schema).parquet(target)
 
 
-def compact(landing: DataFrame, target: str) -> DataFrame:
+def compact(landing: DataFrame, target: str, from_files: bool = False) -> DataFrame:
     """Newest version per record plus its first load time, written to a new location."""
-    resolve_latest(landing).write.mode("errorifexists").parquet(target)
+    resolve_latest(landing, from_files=from_files).write.mode("errorifexists").parquet(target)
     return landing.sparkSession.read.parquet(target)
 
 
 def compact_landing(spark: SparkSession, root: str, target: str | None = None, table: str = "sales_orders") -> DataFrame:
     target = target or work_path(spark, "compacted", table)
-    return compact(Landing(spark, root).raw(table), target)
+    return compact(Landing(spark, root).raw(table), target, from_files=True)
 
 
 # SQL (DuckDB dialect) stating what the loads return on a first run with default parameters.

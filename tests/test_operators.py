@@ -61,12 +61,13 @@ def test_ties_read_from_files_resolve_the_same_way_and_prune_columns(spark, tmp_
     path = str(tmp_path / "tied")
     spark.createDataFrame(rows, VERSION_DDL).repartition(3).write.parquet(path)
     picks = [
-        sorted(tuple(r) for r in current.resolve_latest(spark.read.parquet(path)).select("id", "v").collect())
+        sorted(tuple(r) for r in current.resolve_latest(spark.read.parquet(path), from_files=True)
+               .select("id", "v").collect())
         for _ in range(3)
     ]
     assert picks[0] == picks[1] == picks[2]
     assert [r[0] for r in picks[0]] == ["k0", "k1", "k2", "k3", "k4"]
-    narrow = current.resolve_latest(spark.read.parquet(path)).select("id", "bcCompanyId")
+    narrow = current.resolve_latest(spark.read.parquet(path), from_files=True).select("id", "bcCompanyId")
     scan = narrow._jdf.queryExecution().executedPlan().toString()
     assert "v:string" not in scan and "_runNumber" not in scan
 
