@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ..operators import exits
 from ..operators.current import current_state_sql
 from ..operators.dimensions import dimension_set_pivot_sql
-from ..operators.exits import OTHER_DOCUMENT_EXITS_SQL, SALES_DOCUMENT_EXITS_SQL, derived_state_sql
+from ..operators.exits import SALES_DOCUMENT_EXITS_SQL, derived_state_sql
 from ..sources.catalog import LANDING_TABLES
 from ..sources.landing import Landing
 
