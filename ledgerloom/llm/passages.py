@@ -24,6 +24,7 @@ from ledgerloom.llm.text import BASE, find_words, powers, row_slices, shingle_ha
 
 SLICE_BYTES = 8 << 20
 BUCKETS_PER_PARTITION = 8
+CODEC = pa.Codec("zstd", compression_level=5)
 HEAD = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "<i4"), ("bytes", "<i4")])
 
 
@@ -39,7 +40,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.where("id is not null").mapInArrow(
-        lambda batches: _pack(batches, window, partitions * BUCKETS_PER_PARTITION), "bucket int, heads binary, strings binary, size int")
+        lambda batches: _pack(batches, window, partitions * BUCKETS_PER_PARTITION), "bucket int, n_heads int, heads binary, size int, strings binary")
     spans = (
         packed.repartition(partitions, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(lambda batches: _repeats(batches, window), "id long, start int, stop int")
@@ -100,14 +101,24 @@ def _pack_slice(texts: pa.Array, ids: np.ndarray, window: int, buckets: int) ->
     bucket, heads, begin, size = bucket[order], heads[order], begin[order], size[order]
     ends = np.cumsum(size)
     edges = np.append(np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])), len(bucket))
-    out: list[list] = [[], [], [], []]
+    out: list[list] = [[], [], [], [], []]
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         total = int(ends[b - 1] - ends[a] + size[a])
         places = np.arange(total) + np.repeat(begin[a:b] - (ends[a:b] - size[a:b] - (ends[a] - size[a])), size[a:b])
-        for column, value in zip(out, (bucket[a], heads[a:b].tobytes(), pa.compress(words.data[places].tobytes(), "zstd", asbytes=True), total)):
+        for column, value in zip(out, (bucket[a], b - a, _squeeze(heads[a:b]), total, CODEC.compress(words.data[places], asbytes=True))):
             column.append(value)
-    yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int32()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary()), pa.array(out[3], pa.int32())],
-                                     ["bucket", "heads", "strings", "size"])
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary()]
+    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(out, kinds)], ["bucket", "n_heads", "heads", "size", "strings"])
+
+
+def _squeeze(heads: np.ndarray) -> bytes:
+    """Heads byte by byte, as columns, which compress far better than rows."""
+    return CODEC.compress(np.ascontiguousarray(heads.view(np.uint8).reshape(len(heads), HEAD.itemsize).T), asbytes=True)
+
+
+def _unsqueeze(data: bytes, count: int) -> np.ndarray:
+    flat = np.frombuffer(CODEC.decompress(data, count * HEAD.itemsize, asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(HEAD.itemsize, count).T).view(HEAD)[:, 0]
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -125,8 +136,8 @@ def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 def _bucket_repeats(rows: list[dict], window: int) -> pa.RecordBatch:
-    heads = np.concatenate([np.frombuffer(r["heads"], HEAD) for r in rows])
-    data = b"".join(pa.decompress(r["strings"], r["size"], "zstd", asbytes=True) for r in rows if r["size"])
+    heads = np.concatenate([_unsqueeze(r["heads"], r["n_heads"]) for r in rows])
+    data = b"".join(CODEC.decompress(r["strings"], r["size"], asbytes=True) for r in rows if r["size"])
     known, heads = heads[heads["bytes"] == 0], heads[heads["bytes"] > 0]
     bounds = np.concatenate([[0], np.cumsum(heads["bytes"], dtype=np.int64)])
     strings = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(heads), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(data)])
