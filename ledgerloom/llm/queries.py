@@ -5,11 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import passages
-from ledgerloom.llm.tables import read_table
+from ledgerloom.llm import exact_dedup, lines, mixing, packing, passages, warc
+from ledgerloom.llm import token_counts as counting
+from ledgerloom.llm.tables import read_table, scratch_path
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what is left once passages of 13 words or more that an earlier document holds are removed."""
     kept = passages.remove_repeated_passages(read_table(spark, folder, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its words and greedy word pieces."""
+    return counting.count_tokens(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), size=1024, end_id=2)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the document that stands for all copies of its text."""
+    return exact_dedup.find_copies(read_table(spark, folder, "documents"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without the lines that ten or more documents hold."""
+    kept = lines.drop_common_lines(read_table(spark, folder, "documents"), min_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and return what the archives hold of each page."""
+    path = scratch_path(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), path, min_revisit_bytes=100)
+    found = warc.read_archives(spark, path).where("record_type != 'gap'")
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix in which every document occurs and small sources are repeated up to twice."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"), max_repeats=2.0).select("doc_id", "source", "pass", "position")
