@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_dedup, lines, mixing, packing, passages, warc
+from ledgerloom.llm import exact_dedup, lines, mixing, packing, passages, quality, setsketch, warc
 from ledgerloom.llm import token_counts as counting
 from ledgerloom.llm.tables import read_table, scratch_path
 
@@ -48,3 +48,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """A mix in which every document occurs and small sources are repeated up to twice."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), max_repeats=2.0).select("doc_id", "source", "pass", "position")
+
+
+def learnable_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels outside the fold held out for measuring."""
+    return read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is in the fold that no model learns from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, by a classifier trained on the labels that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    scored = quality.score(docs, quality.fit(docs, learnable_labels(spark, folder)))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of documents that share at least 85 % of their three-word shingles along some chain."""
+    return setsketch.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=85)
