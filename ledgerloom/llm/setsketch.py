@@ -6,26 +6,27 @@ registers merge by taking the larger one, and two sets agree in a register with
 a probability close to their similarity. So:
 
 1. documents with the same set are one from here on;
-2. sets that agree in all registers of a band share a bucket. In each bucket a
-   few hubs are compared with all others;
+2. sets that agree in all registers of a band share a bucket. Each set is
+   compared with the hub of each of its buckets, the set that shares most
+   buckets with others, as edited copies of one text are nearest to the original;
 3. the similarity of such a pair is first estimated by maximum likelihood from
    how many registers are equal, larger and smaller; pairs that are surely
-   unlike go;
-4. the rest is confirmed on the full sets, read again from the texts.
+   unlike go, and the others make families of sets;
+4. the rest is confirmed on the full sets, read again from the texts;
+5. where a family is not linked completely, the sets outside its largest
+   component are compared with all sets of the family through an index of their
+   shingles, in blocks of bounded size.
 
-Buckets whose sets are not all linked yet go through steps 2 to 4 again with new
-hubs, until every pair of a bucket is linked, directly or not, or compared. So no
-bucket has to be cut off, and a bucket of like texts costs one pair per text.
+So no bucket is ever cut off, and a large group of like texts costs one pair per text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import staged
@@ -40,6 +41,7 @@ SLICE_BYTES = 4 << 20
 # Estimates this many standard deviations under the threshold rule a pair out.
 MARGIN = 5.0
 MEMBERS_PER_SLICE = 512
+BLOCK_SHINGLES = 1 << 20
 _rng = np.random.default_rng(7)
 FLIPS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 FACTORS = _rng.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -79,30 +81,94 @@ def _link(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
     keys = sets.select("set_id", "registers", band).select(
         "set_id", F.xxhash64("band", F.expr(f"substring(registers, band * {2 * ROWS} + 1, {2 * ROWS})")).alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("set_id").alias("hub")).where("sets > 1")
-    members = staged(keys.join(shared.select("bucket", "hub"), "bucket").where("set_id != hub"), "buckets")
-    # The first round has one hub per bucket, so a large bucket costs one pair per set.
-    pairs, rest, hubs, links = members.select(F.col("hub").alias("a"), F.col("set_id").alias("b")), members, 1, []
-    while True:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links.append(staged(_confirmed(staged(_likely(pairs, sets, percent / 100), "likely-pairs"), texts, size, percent), "links"))
-        labels = min_labels(reduce(DataFrame.unionAll, links))
-        rest = staged(_open_buckets(rest.select("bucket", "set_id"), labels), "open-buckets")
-        if rest.isEmpty():
-            return labels
-        chosen = rest.where(F.col("place") <= hubs).select("bucket", F.col("set_id").alias("a"), F.col("component").alias("_component"), F.col("place").alias("_place"))
-        pairs = rest.join(chosen, "bucket").where("component != _component and place > _place").select("a", F.col("set_id").alias("b"))
-        rest, hubs = rest.where(F.col("place") > hubs), hubs * 2
-
-
-def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components, with their component and place in the bucket.
-
-    Former hubs are no longer members: all their pairs have been compared.
-    """
-    named = members.join(labels.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    several = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    return named.join(several, "bucket").withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("set_id")))
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
+    members = staged(keys.join(shared, "bucket"), "buckets")
+    neighbours = members.groupBy("set_id").agg(F.sum("sets").alias("neighbours"))
+    hubs = members.join(neighbours, "set_id").groupBy("bucket").agg(F.max_by("set_id", F.struct("neighbours", -F.col("set_id"))).alias("hub"))
+    pairs = members.join(hubs, "bucket").where("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    likely = staged(_likely(pairs, sets, percent / 100), "likely-pairs")
+    links = staged(_confirmed(likely, texts, size, percent), "links")
+    families = min_labels(likely.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("component", "family")
+    linked = families.join(min_labels(links), "node", "left").select("family", F.col("node").alias("set_id"), F.coalesce("component", "node").alias("component"))
+    more = staged(_confirmed_in_families(staged(linked, "families"), sets, texts, size, percent), "more-links")
+    return min_labels(links.unionAll(more))
+
+
+def _confirmed_in_families(linked: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (src, dst) between different components of one family; rows of `linked` are (family, set_id, component)."""
+    parts = linked.join(sets.select("set_id", "n"), "set_id")
+    totals = parts.groupBy("family", "component").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+    open_families = totals.groupBy("family").agg(
+        F.max_by("component", F.struct("sets", "component")).alias("largest"), F.max_by("n", F.struct("sets", "component")).alias("n_largest"),
+        F.sum("n").alias("n_all"), F.count("*").alias("components")).where("components > 1")
+    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
+    dealt = parts.join(open_families, "family").select(
+        "set_id", "family", "component", (F.col("component") != F.col("largest")).alias("asks"),
+        blocks(F.col("n_all") - F.col("n_largest")).alias("askers"), blocks(F.col("n_all")).alias("blocks"), F.xxhash64("set_id").alias("hash"))
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    own = lambda count: F.array(F.pmod("hash", F.col(count)).cast("int"))
+    # Each set is looked up in one block for every block of askers, and asks in every block if it lies outside the largest component.
+    roles = dealt.select("set_id", "family", "component", F.lit(False).alias("asks"), every("askers").alias("asker"), own("blocks").alias("block")).unionAll(
+        dealt.where("asks").select("set_id", "family", "component", "asks", own("askers").alias("asker"), every("blocks").alias("block")))
+    needed = staged(roles.groupBy("set_id").agg(F.collect_list(F.struct("family", "component", "asks", "asker", "block")).alias("groups")), "needed-sets")
+    group = "struct<family:long,component:long,asks:boolean,asker:array<int>,block:array<int>>"
+    return (
+        texts.join(needed.withColumnRenamed("set_id", "id"), "id")
+        .mapInArrow(lambda b: _full_sets(b, size), f"id long, shingles binary, groups array<{group}>")
+        .select("id", "shingles", F.explode("groups").alias("group")).select("id", "shingles", "group.*")
+        .withColumn("asker", F.explode("asker")).withColumn("block", F.explode("block"))
+        .repartition("family", "asker", "block").sortWithinPartitions("family", "asker", "block")
+        .mapInArrow(lambda b: _link_block(b, percent), "src long, dst long")
+    )
+
+
+def _link_block(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the askers and the other sets of each (family, asker, block); rows come sorted by these."""
+    now, rows = None, []
+    for batch in batches:
+        columns = [batch.column(x).to_pylist() for x in ("family", "asker", "block", "asks", "id", "component", "shingles")]
+        for *key, asks, i, component, data in zip(*columns):
+            if key != now and rows:
+                yield _links(_linked(rows, percent))
+                rows = []
+            now = key
+            rows.append((asks, i, component, np.frombuffer(data, np.uint64)))
+    yield _links(_linked(rows, percent))
+
+
+def _linked(rows: list[tuple[bool, int, int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """Enough links to join all components that any link joins."""
+    found = [row for row in rows if not row[0]]
+    if not found:
+        return []
+    sizes = np.array([len(x) for *_, x in found])
+    shingles, owners = np.concatenate([x for *_, x in found]), np.repeat(np.arange(len(found)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], owners[order]
+    joined: dict[int, int] = {}
+
+    def root(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
+    links = []
+    for _, i, component, own in (row for row in rows if row[0]):
+        low, high = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
+        counts = high - low
+        places = np.arange(int(counts.sum())) + np.repeat(low - (np.cumsum(counts) - counts), counts)
+        common = np.bincount(owners[places], minlength=len(found))
+        for at in np.flatnonzero(100 * common >= percent * (len(own) + sizes - common)).tolist():
+            a, b = root(component), root(found[at][2])
+            if a != b:
+                joined[max(a, b)] = min(a, b)
+                links.append((i, found[at][1]))
+    return links
+
+
+def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    columns = zip(*links) if links else ([], [])
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["src", "dst"])
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -226,5 +292,4 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
                 common = int((own[places] == shingles).sum())
                 if 100 * common >= percent * (len(own) + len(shingles) - common):
                     links.append((a, i))
-        columns = zip(*links) if links else ([], [])
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["src", "dst"])
+        yield _links(links)

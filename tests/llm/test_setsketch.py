@@ -54,6 +54,21 @@ def test_chains_of_small_changes_are_one_component(spark):
     assert {r.component_id for r in near_duplicates(df, 5, 80).collect()} == {0}
 
 
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.setsketch.BLOCK_SHINGLES", 300)
+    monkeypatch.setattr("ledgerloom.llm.setsketch.MEMBERS_PER_SLICE", 5)
+    rng = random.Random(14)
+    base = [str(i) for i in range(100)]
+    docs = []
+    for k in range(90):
+        own = list(base)
+        for _ in range(rng.randint(2, 9)):
+            own[rng.randrange(100)] = "x"
+        docs.append((k, " ".join(own)))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(df, 3, 85).collect()} == plain(docs, 3, 85)
+
+
 def test_sketches_merge_and_estimate_similarity():
     rng = np.random.default_rng(13)
     for shared, own_a, own_b in ((900, 50, 50), (500, 250, 250), (800, 0, 400), (0, 500, 500)):
