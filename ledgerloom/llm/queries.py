@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_dedup, lines, mixing, packing, passages, quality, setsketch, warc
+from ledgerloom.llm import exact_dedup, lines, mixing, packing, passages, quality, setsketch, vantage, warc
 from ledgerloom.llm import token_counts as counting
 from ledgerloom.llm.tables import read_table, scratch_path
 
@@ -70,3 +70,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group of documents that share at least 85 % of their three-word shingles along some chain."""
     return setsketch.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, among all, of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vantage.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
