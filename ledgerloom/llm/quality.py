@@ -28,7 +28,7 @@ DISTANCE = 3
 ALL_BUCKETS = 3 * BUCKETS + DISTANCE + 1
 # Means count so many features of no weight, so that a few words don't decide alone.
 PRIOR = 50
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 DIMENSIONS = 16
 
 

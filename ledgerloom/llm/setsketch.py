@@ -37,7 +37,7 @@ BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
 # The scale: register = floor(1 - log_BASE(smallest / RATE)), cut to 16 bits.
 BASE, RATE, TOP = 1.001, 20.0, 65535
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Estimates this many standard deviations under the threshold rule a pair out.
 MARGIN = 5.0
 MEMBERS_PER_SLICE = 512

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import staged
 
-SHARD_ROWS = 50_000
+SHARD_ROWS = 20_000
 LEAF_ROWS = 128
 QUERY_BLOCK = 2_000
 
