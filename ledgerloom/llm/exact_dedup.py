@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 32 << 20
 FANOUT = 16
-FLUSH_BYTES = 16 << 20
+FLUSH_BYTES = 8 << 20
 # What a record costs in memory besides its text.
 RECORD_BYTES = 200
 

@@ -89,9 +89,10 @@ def _link(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     likely = staged(_likely(pairs, sets, percent / 100), "likely-pairs")
     links = staged(_confirmed(likely, texts, size, percent), "links")
     families = min_labels(likely.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("component", "family")
-    linked = families.join(min_labels(links), "node", "left").select("family", F.col("node").alias("set_id"), F.coalesce("component", "node").alias("component"))
+    first = min_labels(links)
+    linked = families.join(first, "node", "left").select("family", F.col("node").alias("set_id"), F.coalesce("component", "node").alias("component"))
     more = staged(_confirmed_in_families(staged(linked, "families"), sets, texts, size, percent), "more-links")
-    return min_labels(links.unionAll(more))
+    return min_labels(first.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionAll(more))
 
 
 def _confirmed_in_families(linked: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
