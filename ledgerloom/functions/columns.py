@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # below every dated version.
 NULL_CLOCK = _dt.datetime(1900, 1, 1)
 OPEN_END = _dt.date(9999, 12, 31)
-# An open-ended period is taken to cover a century past its start when it is
-# expanded to months.
-OPEN_PERIOD_MONTHS = 1200
 
 MONEY = "decimal(38,20)"
 RATIO = "decimal(38,6)"
@@ -65,19 +62,6 @@ def month_start(col: str | Column) -> Column:
     return F.trunc(c, "month")
 
 
-def months_touched(start: str | Column, end: str | Column) -> Column:
-    """First days of every month from start's to end's (an open end: a century on).
-
-    A range that ends before it starts touches only its first month, so
-    inverted ranges in the data never fail the sequence.
-    """
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    first = month_start(s)
-    last = month_start(F.coalesce(e, F.add_months(s, OPEN_PERIOD_MONTHS)))
-    return F.sequence(first, F.greatest(first, last), F.expr("interval 1 month"))
-
-
 def as_date(value: _dt.date | str | None) -> _dt.date:
     """A report date: the given one, or today's UTC date."""
     if value is None:

@@ -27,13 +27,13 @@ def min_labels(edges: DataFrame) -> DataFrame:
     """edges(src, dst) -> (node, component): the smallest node that each node of an edge is connected with."""
     ensure_checkpoint_dir(edges.sparkSession)
     links = _pointers(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
-    before = None
+    before = _state(links)
     while True:
         # Every node's larger neighbours move to the smallest of its neighbours and itself ...
         links = _pointers(_moved(links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), F.col("b") > F.col("a")))
         # ... and then all its smaller neighbours and the node itself do.
         links = _pointers(_moved(links, F.lit(True), itself=True)).checkpoint()
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        state = _state(links)
         if state == before:
             break
         before = state
@@ -41,6 +41,11 @@ def min_labels(edges: DataFrame) -> DataFrame:
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def _state(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def _pointers(pairs: DataFrame) -> DataFrame:
     """Different pairs with the larger node first, without loops."""
     return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -216,58 +216,3 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
         F.when(id_wins, F.col("_iAt")).when(num_wins, F.col("_nAt")).alias("_exitedAt"),
         F.when(id_wins, F.col("_iRef")).when(num_wins, F.col("_nRef")).alias("_exitRef"),
     )
-
-
-def _rule_sql(entity_set: str, event: str, doc_type: str | None, kind: str) -> str:
-    head = f"SELECT '{entity_set}' AS entitySet, bcCompanyId, coalesce(_environment, '') AS _environment, "
-    tail = "occurredAt AS exitedAt, sequence FROM document_events WHERE "
-    if kind == "post":
-        return (head + "'number' AS matchKind, CAST(NULL AS VARCHAR) AS matchId, rtrim(sourceDocumentNumber) AS "
-                "matchNumber, 'Posted' AS rowState, documentNumber AS exitRef, " + tail
-                + f"eventType = '{event}' AND coalesce(rtrim(sourceDocumentNumber), '') <> ''")
-    typed = f"eventType = '{event}' AND documentType = '{doc_type}'"
-    if kind == "cancel":
-        return (head + "'number' AS matchKind, CAST(NULL AS VARCHAR) AS matchId, rtrim(documentNumber) AS "
-                "matchNumber, 'Cancelled' AS rowState, documentNumber AS exitRef, " + tail
-                + typed + " AND coalesce(rtrim(documentNumber), '') <> ''")
-    by_id = (head + "'id' AS matchKind, lower(documentId) AS matchId, CAST(NULL AS VARCHAR) AS matchNumber, "
-             "'Deleted' AS rowState, CAST(NULL AS VARCHAR) AS exitRef, " + tail + typed + " AND documentId IS NOT NULL")
-    by_number = (head + "'number' AS matchKind, CAST(NULL AS VARCHAR) AS matchId, rtrim(documentNumber) AS "
-                 "matchNumber, 'Deleted' AS rowState, CAST(NULL AS VARCHAR) AS exitRef, " + tail + typed
-                 + " AND documentId IS NULL AND coalesce(rtrim(documentNumber), '') <> ''")
-    return by_id + "\n  UNION ALL\n  " + by_number
-
-
-def document_exits_sql(entity_sets) -> str:
-    """SQL (DuckDB dialect) stating the newest exit per document key of the given sets."""
-    branches = [_rule_sql(*r) for r in exit_rules() if r[0] in entity_sets]
-    body = "\n  UNION ALL\n  ".join(branches)
-    return f"""SELECT entitySet, bcCompanyId, _environment, matchKind, matchId, matchNumber, rowState, exitRef,
-  exitedAt, sequence FROM (
-  SELECT *, row_number() OVER (PARTITION BY entitySet, bcCompanyId, _environment, matchKind,
-                               coalesce(matchId, matchNumber) ORDER BY sequence DESC) AS _rn
-  FROM (
-  {body}
-  )) WHERE _rn = 1"""
-
-
-SALES_DOCUMENT_EXITS_SQL = document_exits_sql(SALES_ENTITY_SETS)
-OTHER_DOCUMENT_EXITS_SQL = document_exits_sql({r[0] for r in exit_rules()} - set(SALES_ENTITY_SETS))
-
-
-def derived_state_sql(resolved_sql: str, exits_sql: str, entity_set: str) -> str:
-    """SQL (DuckDB dialect) of resolved documents with their derived lifecycle state."""
-    return f"""WITH o AS ({resolved_sql}), x AS ({exits_sql})
-SELECT o.*,
-  CASE WHEN i.sequence IS NOT NULL AND i.sequence >= coalesce(n.sequence, -1) THEN i.rowState
-       WHEN n.sequence IS NOT NULL THEN n.rowState ELSE 'Active' END AS _rowState,
-  CASE WHEN i.sequence IS NOT NULL AND i.sequence >= coalesce(n.sequence, -1) THEN i.exitedAt
-       WHEN n.sequence IS NOT NULL THEN n.exitedAt END AS _exitedAt,
-  CASE WHEN i.sequence IS NOT NULL AND i.sequence >= coalesce(n.sequence, -1) THEN i.exitRef
-       WHEN n.sequence IS NOT NULL THEN n.exitRef END AS _exitRef
-FROM o
-LEFT JOIN x i ON i.entitySet = '{entity_set}' AND i.matchKind = 'id' AND i.bcCompanyId = o.bcCompanyId
-  AND i._environment = coalesce(o._environment, '') AND i.matchId = o.id
-LEFT JOIN x n ON n.entitySet = '{entity_set}' AND n.matchKind = 'number' AND n.bcCompanyId = o.bcCompanyId
-  AND n._environment = coalesce(o._environment, '') AND n.matchNumber = rtrim(o.number)
-  AND NOT (n.rowState = 'Posted' AND coalesce(o.lastModifiedDateTime, TIMESTAMP '1900-01-01') > n.exitedAt)"""

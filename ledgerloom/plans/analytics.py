@@ -40,7 +40,8 @@ POSTING_EVENTS = SALES_POSTING_EVENTS + PURCHASE_POSTING_EVENTS + TRANSFER_POSTI
 def document_chain_components(spark, root: str) -> DataFrame:
     """Group documents that descend from one another (order, shipment, invoice, ...) into chains."""
     lake = Landing(spark, root)
-    ev = lake.raw("document_events").where(F.col("eventType").isin(*POSTING_EVENTS))
+    events = lake.raw("document_events")
+    ev = events.where(F.col("eventType").isin(*POSTING_EVENTS))
     inv = lake.current("posted_sales_invoices")
     orders = lake.resolved("sales_orders")
     edges = (
@@ -53,9 +54,8 @@ def document_chain_components(spark, root: str) -> DataFrame:
         F.col("src").isNotNull() & (F.col("src") != "") & F.col("dst").isNotNull() & (F.col("dst") != "")
     )
     node_cols = [
-        ev.select("bcCompanyId", code("documentNumber").alias("node")),
-        ev.select("bcCompanyId", code("sourceDocumentNumber").alias("node")),
-        ev.select("bcCompanyId", code("resultDocumentNumber").alias("node")),
+        events.select("bcCompanyId", F.explode(F.array(
+            code("documentNumber"), code("sourceDocumentNumber"), code("resultDocumentNumber"))).alias("node")),
         inv.select("bcCompanyId", code("number").alias("node")),
         inv.select("bcCompanyId", code("orderNumber").alias("node")),
         orders.select("bcCompanyId", code("number").alias("node")),
@@ -172,8 +172,8 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 3, cutoff_months_back:
     """Forecast the months after each company's last month (optionally after holding months back).
 
     Monthly sales are noisy, so the forecast is the mean of two estimates: the
-    level of the last twelve known months (a month without sales counts as
-    zero) and the same month a year earlier (seasonal naive, also returned as
+    level of the last twelve months since the first sale (a month without sales
+    counts as zero) and the same month a year earlier (seasonal naive, also returned as
     the benchmark). Everything is a join or aggregate over the
     small per-company monthly table.
     """
@@ -183,7 +183,8 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 3, cutoff_months_back:
     ).where(F.col("periodStart") <= F.col("_cut"))
     lag_months = F.months_between("_cut", "periodStart")
     level = known.groupBy("bcCompanyId").agg(
-        (F.coalesce(F.sum(F.when(lag_months < 12, F.col("netSales"))), F.lit(0.0)) / 12).alias("_level")
+        (F.coalesce(F.sum(F.when(lag_months < 12, F.col("netSales"))), F.lit(0.0))
+         / F.least(F.lit(12.0), F.max(lag_months) + 1)).alias("_level")
     )
     cuts = known.select("bcCompanyId", "_cut").distinct()
     steps = cuts.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, OPEN_END, as_date, code, env_key, month_name, month_start, months_touched
+from ..functions.columns import MONEY, OPEN_END, as_date, code, env_key, month_name, month_start
 from ..functions.joins import broadcast_if_small
-from ..operators.dimensions import value_code_columns, with_dimensions
+from ..operators.dimensions import pivot_columns, value_code_columns, with_dimensions
 from ..sources.landing import Landing
 from .tables import CURRENT_SQL, DIMENSION_SET_PIVOT_SQL
 
@@ -49,6 +49,18 @@ def general_ledger_detail(spark, root: str) -> DataFrame:
     return with_dimensions(gl, lake.dimension_pivot(), value_code_columns()).select(*GL_DETAIL_COLUMNS)
 
 
+GL_ENTRY_DIMENSION_COLUMNS = [
+    "id", "_environment", "bcCompanyId", "entryNumber", "postingDate", "documentNumber", "accountNumber", "amount",
+    "dimensionSetId", *pivot_columns(),
+]
+
+
+def gl_entry_dimensions(spark, root: str) -> DataFrame:
+    """Every current G/L entry with code, name, value code and value name of its eight global dimensions."""
+    lake = Landing(spark, root)
+    return with_dimensions(_entries(lake), lake.dimension_pivot()).select(*GL_ENTRY_DIMENSION_COLUMNS)
+
+
 TB_GROUP = [
     "bcCompanyId", "bcCompanyName", "accountNumber", "fiscalYear", "fiscalPeriodNumber", "fiscalPeriodName",
     "periodStart", "periodEnd", "calendarFallback", *value_code_columns(),
@@ -60,13 +72,13 @@ TB_COLUMNS = [
 ]
 
 
-def with_fiscal_period(gl: DataFrame, periods: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def with_fiscal_period(gl: DataFrame, periods: DataFrame, dates: DataFrame) -> DataFrame:
     """Match each entry to every fiscal period of its company that covers its posting date.
 
-    Periods are a small, fixed-size table; when proven small it is broadcast so
-    the range condition is evaluated map-side. Otherwise each period is expanded
-    to the months it touches and joined on (company, month) with the range as a
-    residual, so no join is ever keyed on the company alone.
+    `dates` (bcCompanyId, postingDate) holds at least the entries' own dates.
+    There are few different ones, so periods are matched with dates first and
+    entries then join on (company, date): no join of entries is keyed on the
+    company alone, and open periods need no assumed end.
     """
     p = periods.select(
         F.col("bcCompanyId").alias("_fCo"),
@@ -76,28 +88,25 @@ def with_fiscal_period(gl: DataFrame, periods: DataFrame, max_broadcast_rows: in
         F.col("periodNumber").alias("_fNum"),
         F.col("name").alias("_fName"),
     )
-    small, ok = broadcast_if_small(p) if max_broadcast_rows is None else broadcast_if_small(p, max_broadcast_rows)
-    in_range = (gl.postingDate >= F.col("_fStart")) & (
-        gl.postingDate <= F.coalesce(F.col("_fEnd"), F.lit(OPEN_END))
-    )
-    if ok:
-        return gl.join(small, (gl.bcCompanyId == F.col("_fCo")) & in_range, "left")
-    months = p.withColumn("_fMonth", F.explode(months_touched("_fStart", "_fEnd")))
-    keyed = gl.withColumn("_gMonth", month_start("postingDate"))
-    return keyed.join(
-        months, (keyed.bcCompanyId == months._fCo) & (keyed._gMonth == months._fMonth) & in_range, "left"
-    ).drop("_gMonth", "_fMonth")
+    days = dates.select(F.col("bcCompanyId").alias("_dCo"), F.col("postingDate").alias("_dDate")).distinct()
+    calendar = days.join(p, (F.col("_dCo") == F.col("_fCo")) & (F.col("_dDate") >= F.col("_fStart"))
+                         & (F.col("_dDate") <= F.coalesce(F.col("_fEnd"), F.lit(OPEN_END)))).drop("_fCo")
+    return gl.join(calendar, (gl.bcCompanyId == F.col("_dCo")) & (gl.postingDate == F.col("_dDate")), "left").drop("_dCo", "_dDate")
 
 
 def trial_balance(spark, root: str) -> DataFrame:
     """Debits, credits, net change and running balance per company, account, fiscal period and dimensions."""
     lake = Landing(spark, root)
-    gl = with_dimensions(_entries(lake), lake.dimension_pivot(), value_code_columns())
-    gl = with_fiscal_period(gl, lake.current("fiscal_periods"))
+    # Entries are summed first, so the joins read sums per account, dimension set and day.
+    sums = _entries(lake).groupBy("bcCompanyId", "bcCompanyName", "accountNumber", "dimensionSetId", "postingDate").agg(
+        F.sum("debitAmount").alias("debitAmount"), F.sum("creditAmount").alias("creditAmount"),
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("_entries"))
+    gl = with_dimensions(sums, lake.dimension_pivot(), value_code_columns())
+    gl = with_fiscal_period(gl, lake.current("fiscal_periods"), lake.raw("gl_entries").select("bcCompanyId", "postingDate"))
     matched = F.col("_fStart").isNotNull()
     gl = gl.select(
         "bcCompanyId", "bcCompanyName", "accountNumber", *value_code_columns(),
-        "debitAmount", "creditAmount", "amount",
+        "debitAmount", "creditAmount", "amount", "_entries",
         F.when(matched, F.col("_fYear")).otherwise(F.year("postingDate")).alias("fiscalYear"),
         F.when(matched, F.col("_fNum")).otherwise(F.month("postingDate")).alias("fiscalPeriodNumber"),
         F.when(matched, F.col("_fName")).otherwise(month_name("postingDate")).alias("fiscalPeriodName"),
@@ -106,10 +115,10 @@ def trial_balance(spark, root: str) -> DataFrame:
         F.when(matched, 0).otherwise(1).alias("calendarFallback"),
     )
     tb = gl.groupBy(*TB_GROUP).agg(
-        F.sum("debitAmount").alias("debitAmount"),
-        F.sum("creditAmount").alias("creditAmount"),
-        F.sum("amount").alias("netChange"),
-        F.count(F.lit(1)).alias("entryCount"),
+        F.sum("debitAmount").cast(MONEY).alias("debitAmount"),
+        F.sum("creditAmount").cast(MONEY).alias("creditAmount"),
+        F.sum("amount").cast(MONEY).alias("netChange"),
+        F.sum("_entries").cast("bigint").alias("entryCount"),
     )
     order = ["periodStart", "bcCompanyName", "fiscalYear", "fiscalPeriodNumber", "fiscalPeriodName", "periodEnd",
              "calendarFallback"]
@@ -321,7 +330,8 @@ def totaling_ranges(accounts: DataFrame) -> DataFrame:
     return parts.select(
         "bcCompanyId", "totalAccountNumber", "accountName", "totaling",
         F.trim(bounds[0]).alias("_from"),
-        F.trim(F.when(F.size(bounds) > 1, bounds[1]).otherwise(bounds[0])).alias("_to"),
+        # '4000..' has no upper end, and '..1999' no lower one: every code follows an empty string.
+        F.when(F.size(bounds) == 1, F.trim(bounds[0])).when(F.trim(bounds[1]) != "", F.trim(bounds[1])).alias("_to"),
     )
 
 
@@ -342,20 +352,19 @@ def gl_total_account_balances(spark, root: str, as_of=None) -> DataFrame:
         F.sum("amount").alias("_net"), F.count(F.lit(1)).alias("_n"),
     )
     ranges, _ = broadcast_if_small(totaling_ranges(lake.current("gl_accounts")))
-    pairs = per_account.join(
-        ranges,
+    pairs = ranges.join(
+        per_account,
         (per_account._gCo == ranges.bcCompanyId) & (per_account._gNum >= ranges._from)
-        & (per_account._gNum <= ranges._to),
-        "inner",
+        & (ranges._to.isNull() | (per_account._gNum <= ranges._to)),
+        "left",
     ).dropDuplicates(["bcCompanyId", "totalAccountNumber", "accountName", "totaling", "_gNum"])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
     return pairs.groupBy(
         "bcCompanyId", F.col("totalAccountNumber").alias("accountNumber"), "accountName", "totaling"
     ).agg(
-        F.sum("_debit").cast(MONEY).alias("debitAmount"),
-        F.sum("_credit").cast(MONEY).alias("creditAmount"),
-        F.sum("_net").cast(MONEY).alias("netChange"),
+        total("_debit").alias("debitAmount"), total("_credit").alias("creditAmount"), total("_net").alias("netChange"),
         F.countDistinct("_gNum").alias("postingAccountCount"),
-        F.sum("_n").cast("bigint").alias("entryCount"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("entryCount"),
     )
 
 
@@ -363,11 +372,11 @@ GL_TOTAL_ACCOUNT_BALANCES_SQL = f"""WITH g AS (SELECT bcCompanyId, rtrim(account
     sum(creditAmount) AS c, sum(amount) AS a, count(*) AS n FROM ({CURRENT_SQL["gl_entries"]}) x GROUP BY 1, 2),
 r AS (SELECT bcCompanyId, rtrim(number) AS totalAccountNumber, displayName AS accountName, totaling,
     trim(split_part(trim(p), '..', 1)) AS lo,
-    trim(CASE WHEN strpos(p, '..') > 0 THEN split_part(trim(p), '..', 2) ELSE trim(p) END) AS hi
+    CASE WHEN strpos(p, '..') > 0 THEN nullif(trim(split_part(trim(p), '..', 2)), '') ELSE trim(p) END AS hi
   FROM (SELECT *, unnest(string_split(totaling, '|')) AS p FROM ({CURRENT_SQL["gl_accounts"]}) y
         WHERE coalesce(trim(totaling), '') <> '')),
 pairs AS (SELECT DISTINCT r.bcCompanyId, r.totalAccountNumber, r.accountName, r.totaling, g.num, g.d, g.c, g.a, g.n
-  FROM g JOIN r ON g.bcCompanyId = r.bcCompanyId AND g.num >= r.lo AND g.num <= r.hi)
-SELECT bcCompanyId, totalAccountNumber AS accountNumber, accountName, totaling, sum(d) AS debitAmount,
-  sum(c) AS creditAmount, sum(a) AS netChange, count(DISTINCT num) AS postingAccountCount, sum(n) AS entryCount
+  FROM r LEFT JOIN g ON g.bcCompanyId = r.bcCompanyId AND g.num >= r.lo AND (r.hi IS NULL OR g.num <= r.hi))
+SELECT bcCompanyId, totalAccountNumber AS accountNumber, accountName, totaling, coalesce(sum(d), 0) AS debitAmount, coalesce(sum(c), 0) AS creditAmount,
+  coalesce(sum(a), 0) AS netChange, count(DISTINCT num) AS postingAccountCount, coalesce(sum(n), 0) AS entryCount
 FROM pairs GROUP BY 1, 2, 3, 4"""

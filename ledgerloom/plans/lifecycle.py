@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, as_date, days_between
+from ..operators.dimensions import ATTRIBUTES, SLOTS, with_dimensions
 from ..sources.landing import Landing
-from .tables import CURRENT_SALES_ORDERS_SQL
 
 HISTORY_COLUMNS = (
     ("entitySet", "string"), ("side", "string"), ("documentType", "string"), ("id", "string"),
@@ -117,7 +117,7 @@ AGING_COLUMNS = [
 ]
 
 
-def open_document_aging_frame(history: DataFrame, as_of) -> DataFrame:
+def open_document_aging_frame(history: DataFrame, as_of, more: tuple[str, ...] = ()) -> DataFrame:
     a = as_date(as_of)
     age = days_between(F.col("documentDate"), F.lit(a))
     bucket = (
@@ -134,7 +134,7 @@ def open_document_aging_frame(history: DataFrame, as_of) -> DataFrame:
         .withColumn("ageDays", age)
         .withColumn("ageBucket", bucket)
         .withColumn("isOverdue", overdue.cast("int"))
-        .select(*AGING_COLUMNS)
+        .select(*AGING_COLUMNS, *more)
     )
 
 
@@ -160,23 +160,29 @@ def open_order_backlog(spark, root: str, as_of=None) -> DataFrame:
     )
 
 
+def backlog_by_dimension(spark, root: str, as_of=None) -> DataFrame:
+    """Open documents per value of each global dimension, such as by department; each document counts once per slot."""
+    lake = Landing(spark, root)
+    aged = open_document_aging_frame(document_history_frame(lake), as_of, ("dimensionSetId",))
+    slots = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("dimensionNumber"), *[F.col(f"dimension{n}{part}").alias(f"dimension{part}") for part, _ in ATTRIBUTES])
+        for n in SLOTS]))
+    rows = with_dimensions(aged, lake.dimension_pivot()).select("*", slots.alias("_slot")).select(*aged.columns, "_slot.*")
+    return rows.groupBy("bcCompanyId", "dimensionNumber", "dimensionCode", "dimensionValueCode", "currencyCode", "ageBucket").agg(
+        F.max("dimensionName").alias("dimensionName"), F.max("dimensionValueName").alias("dimensionValueName"),
+        F.count(F.lit(1)).alias("documentCount"), F.sum("amountExcludingTax").cast(MONEY).alias("backlogValue"),
+        F.min("documentDate").alias("oldestDocumentDate"), F.sum("isOverdue").cast("bigint").alias("overdueCount"))
+
+
 def capture_backlog(aging: DataFrame, captured_on, history_path: str) -> DataFrame:
     """Append one day's ageing rows to the backlog history, partitioned by capture date.
 
-    Dynamic partition overwrite replaces only the partition of this capture
-    date, so a rerun for the same day never touches other days.
+    A rerun for the same day replaces that day's rows, also by none, and never touches other days.
     """
-    a = as_date(captured_on)
-    snap = aging.withColumn("capturedOn", F.lit(a))
-    spark = aging.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snap.write.mode("overwrite").partitionBy("capturedOn").parquet(history_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stored = spark.read.parquet(history_path).where(F.col("capturedOn") == F.lit(a))
-    return stored.select(*AGING_COLUMNS, F.col("capturedOn").cast("date").alias("capturedOn"))
+    from ..sources.loads import write_part
+
+    snap = aging.withColumn("capturedOn", F.lit(as_date(captured_on)))
+    return write_part(snap, history_path, "capturedOn", as_date(captured_on)).select(*AGING_COLUMNS, "capturedOn")
 
 
 def capture_backlog_snapshot(spark, root: str, as_of=None, history_path: str | None = None) -> DataFrame:
@@ -184,43 +190,5 @@ def capture_backlog_snapshot(spark, root: str, as_of=None, history_path: str | N
     from ..session import work_path
 
     path = history_path or work_path(spark, "backlog_history")
-    return capture_backlog(open_document_aging(spark, root, as_of), as_of, path)
-
-
-# SQL (DuckDB dialect) stating what the jobs above return; the report date is today.
-OPEN_SALES_ORDERS_SQL = f"SELECT * FROM ({CURRENT_SALES_ORDERS_SQL}) o WHERE _rowState = 'Active'"
-
-DOCUMENT_HISTORY_SQL = f"""SELECT 'salesOrders' AS entitySet, 'Sales' AS side, 'Order' AS documentType, id,
-  number AS documentNumber, integrationId, status, customerNumber AS partyNumber, customerName AS partyName,
-  currencyCode, orderDate, postingDate, documentDate, dueDate, requestedDeliveryDate AS requestedDate,
-  promisedDeliveryDate AS promisedDate, locationCode, salespersonCode AS personCode, externalDocumentNumber,
-  totalAmountExcludingTax AS amountExcludingTax, totalTaxAmount AS taxAmount,
-  totalAmountIncludingTax AS amountIncludingTax, fullyShipped AS fullyHandled, dimensionSetId, bcCompanyId,
-  bcCompanyName, _environment, _firstLoadedAt, _loadedAt AS _lastLoadedAt, _rowState, _exitedAt, _exitRef
-FROM ({CURRENT_SALES_ORDERS_SQL}) o"""
-
-DOCUMENT_LIFECYCLE_SQL = f"""SELECT entitySet, side, documentType, id, documentNumber, status AS bcStatus,
-  _rowState AS lifecycleState, _exitRef AS becameDocumentNumber, partyNumber, documentDate,
-  _firstLoadedAt AS firstSeenUtc, _exitedAt AS exitedUtc,
-  CAST(date_diff('day', documentDate, coalesce(CAST(_exitedAt AS DATE), current_date)) AS INTEGER) AS daysInFlight,
-  bcCompanyId, _environment
-FROM ({DOCUMENT_HISTORY_SQL}) h"""
-
-OPEN_DOCUMENT_AGING_SQL = f"""SELECT entitySet, side, documentType, id, documentNumber, status, partyNumber, partyName,
-  currencyCode, amountExcludingTax, documentDate, dueDate, requestedDate,
-  CAST(date_diff('day', documentDate, current_date) AS INTEGER) AS ageDays,
-  CASE WHEN documentDate IS NULL THEN 'Unknown'
-       WHEN date_diff('day', documentDate, current_date) <= 7 THEN '0-7'
-       WHEN date_diff('day', documentDate, current_date) <= 30 THEN '8-30'
-       WHEN date_diff('day', documentDate, current_date) <= 60 THEN '31-60'
-       WHEN date_diff('day', documentDate, current_date) <= 90 THEN '61-90' ELSE '90+' END AS ageBucket,
-  CASE WHEN dueDate IS NOT NULL AND dueDate < current_date THEN 1 ELSE 0 END AS isOverdue,
-  locationCode, personCode, bcCompanyId, bcCompanyName
-FROM ({DOCUMENT_HISTORY_SQL}) h WHERE _rowState = 'Active'"""
-
-OPEN_ORDER_BACKLOG_SQL = f"""SELECT bcCompanyId, bcCompanyName, side, documentType, entitySet, status, currencyCode,
-  locationCode, ageBucket, count(*) AS documentCount, sum(amountExcludingTax) AS backlogValue,
-  min(documentDate) AS oldestDocumentDate, sum(isOverdue) AS overdueCount
-FROM ({OPEN_DOCUMENT_AGING_SQL}) a GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9"""
-
-CAPTURE_BACKLOG_SNAPSHOT_SQL = f"SELECT *, current_date AS capturedOn FROM ({OPEN_DOCUMENT_AGING_SQL}) a"
+    today = as_date(as_of)
+    return capture_backlog(open_document_aging(spark, root, today), today, path)

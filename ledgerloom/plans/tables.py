@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from ..operators import exits
 from ..operators.current import current_state_sql
 from ..operators.dimensions import dimension_set_pivot_sql
-from ..operators.exits import SALES_DOCUMENT_EXITS_SQL, derived_state_sql
 from ..sources.catalog import LANDING_TABLES
 from ..sources.landing import Landing
 
@@ -31,6 +30,7 @@ current_detailed_cust_ledger_entries = _current("detailed_cust_ledger_entries")
 current_posted_sales_invoices = _current("posted_sales_invoices")
 current_posted_sales_invoice_lines = _current("posted_sales_invoice_lines")
 current_value_entries = _current("value_entries")
+current_document_events = _current("document_events")
 
 
 def sales_document_exits(spark, root: str) -> DataFrame:
@@ -64,10 +64,6 @@ def event_sequence_gaps(spark, root: str) -> DataFrame:
 # after the landing tables.
 
 CURRENT_SQL = {t: current_state_sql(t) for t in LANDING_TABLES}
-CURRENT_SALES_ORDERS_SQL = derived_state_sql(
-    current_state_sql("sales_orders", with_state=False), SALES_DOCUMENT_EXITS_SQL, "salesOrders"
-)
-CURRENT_SQL["sales_orders"] = CURRENT_SALES_ORDERS_SQL
 DIMENSION_SETS_SQL = (
     "SELECT dimensionSetId, bcCompanyId, bcCompanyName, dimensionCode, dimensionName, dimensionValueCode, "
     "dimensionValueName, globalDimensionNumber, _environment, id FROM (" + CURRENT_SQL["dimension_set_entries"]

@@ -10,8 +10,9 @@ DEFAULT_LAYOUT = "{root}/{table}.parquet"
 
 
 def read_landing(spark: SparkSession, root: str, table: str, layout: str = DEFAULT_LAYOUT) -> DataFrame:
-    """Scan one landing table with its declared schema."""
-    return spark.read.schema(catalog.schema(table)).parquet(layout.format(root=root, table=table))
+    """Scan one landing table with its declared schema, or its files' own if none is declared."""
+    reader = spark.read.schema(catalog.schema(table)) if table in catalog.SCHEMA_DDL else spark.read
+    return reader.parquet(layout.format(root=root, table=table))
 
 
 class Landing:

@@ -9,11 +9,12 @@ job has committed.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ..functions.columns import as_date, env_key
 from ..functions.joins import broadcast_if_small
@@ -23,14 +24,21 @@ from . import catalog
 from .landing import Landing
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def write_part(df: DataFrame, path: str, column: str, value) -> DataFrame:
+    """Replace the part of a table whose `column` has one value, and return what it holds then.
+
+    An empty part is written too, so it replaces earlier rows like any other.
+    Other parts and the session's settings stay as they are.
+    """
+    kept = df.drop(column)
+    part = f"{path}/{column}={quote(str(value), safe='-_.~ ')}"
+    kept.write.mode("overwrite").parquet(part)
+    return df.sparkSession.read.schema(kept.schema).parquet(part).withColumn(column, F.lit(value)).select(*df.columns)
+
+
+def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A landing table written run by run, with run numbers as text."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def stamp_batch(source: DataFrame, environment: str, run: str, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -52,11 +60,7 @@ def append_landing(batch: DataFrame, target: str, environment: str, run: str,
     Nothing already landed is matched or merged. Rerunning the same run
     overwrites only that run's partition, so its rows never land twice.
     """
-    stamped = stamp_batch(batch, environment, run, loaded_at)
-    _dynamic_overwrite(stamped, target, ["_runNumber"])
-    spark = batch.sparkSession
-    written = spark.read.parquet(target).where(F.col("_runNumber") == F.lit(run))
-    return written.select(*stamped.columns)
+    return write_part(stamp_batch(batch, environment, run, loaded_at), target, "_runNumber", run)
 
 
 def append_landing_batch(spark: SparkSession, root: str, environment: str = "production", run: str | None = None,
@@ -127,9 +131,7 @@ def _pull(spark, root, table, cursor, keys, state_path, target):
     old = store.marks()
     pull = store.latest_version() + 1
     pulled = pull_since(source, cursor, keys, old)
-    _dynamic_overwrite(pulled.withColumn("pull", F.lit(pull)), target, ["pull"])
-    stored_schema = StructType(source.schema.fields + [StructField("pull", IntegerType())])
-    written = spark.read.schema(stored_schema).parquet(target).where(F.col("pull") == pull).select(*source.columns)
+    written = write_part(pulled.withColumn("pull", F.lit(pull)), target, "pull", pull).select(*source.columns)
     keyed = written.withColumn("_key_env", env_key()) if "_key_env" in keys else written
     new = keyed.where(F.col(cursor).isNotNull()).groupBy(*keys).agg(F.max(cursor).alias("mark"))
     if old is not None:
@@ -155,8 +157,9 @@ def bounded_first_load(spark: SparkSession, root: str, start="2025-01-01", targe
     """First load of a large ledger feed, limited to postings on or after a start date."""
     source = Landing(spark, root).raw(table)
     target = target or work_path(spark, "first_load", table)
-    source.where(F.col("postingDate") >= F.lit(as_date(start))).write.mode("errorifexists").parquet(target)
-    return spark.read.schema(source.schema).parquet(target)
+    # The same layout as later appends have, one folder per run.
+    source.where(F.col("postingDate") >= F.lit(as_date(start))).write.mode("errorifexists").partitionBy("_runNumber").parquet(target)
+    return read_runs(spark, target, source.schema)
 
 
 def latest_run(landing: DataFrame) -> str | None:

@@ -18,48 +18,35 @@ from ..operators import exits as ex
 from ..operators import gaps as gp
 from ..session import work_path
 from ..sources.landing import DEFAULT_LAYOUT
-from .upsert import BucketedTable, run_available, stream_source
+from .upsert import MergedTable, run_available, stream_source
 
 log = logging.getLogger(__name__)
 
 
-def current_state_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedTable:
-    def merge(df: DataFrame) -> DataFrame:
-        return cur.resolve_latest(df)
-
-    return BucketedTable(spark, path, [F.coalesce(F.col("_environment"), F.lit("")), F.col("id")], buckets, merge)
-
-
 def stream_current_state(spark: SparkSession, root: str, table: str = "cust_ledger_entries",
-                         target: str | None = None, checkpoint: str | None = None, buckets: int = 16,
-                         layout: str = DEFAULT_LAYOUT) -> DataFrame:
+                         target: str | None = None, checkpoint: str | None = None, compact_every: int = 20,
+                         layout: str = DEFAULT_LAYOUT, files_per_trigger: int = 1) -> DataFrame:
     """Keep the current table up to date from the landing table read as a stream."""
     target = target or work_path(spark, "stream_current", table)
     checkpoint = checkpoint or target + "_checkpoint"
-    sink = current_state_table(spark, target, buckets)
-    run_available(stream_source(spark, root, table, layout), lambda df, _id: sink.upsert(df), checkpoint)
-    stored = spark.read.parquet(target).drop("_bucket")
-    return cur.with_active_state(stored)
-
-
-def exit_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedTable:
-    key = [F.col(c) for c in ("entitySet", "bcCompanyId", "_environment", "matchKind", "matchId", "matchNumber")]
-    return BucketedTable(spark, path, key, buckets, ex.newest_exit)
+    sink = MergedTable(spark, target, cur.resolve_latest, compact_every)
+    run_available(stream_source(spark, root, table, layout, files_per_trigger), sink.apply, checkpoint)
+    return cur.with_active_state(sink.read())
 
 
 def stream_document_exits(spark: SparkSession, root: str, target: str | None = None,
-                          checkpoint: str | None = None, buckets: int = 16,
-                          layout: str = DEFAULT_LAYOUT) -> DataFrame:
+                          checkpoint: str | None = None, compact_every: int = 20,
+                          layout: str = DEFAULT_LAYOUT, files_per_trigger: int = 1) -> DataFrame:
     """Maintain the sales document exit table from the event feed read as a stream."""
     target = target or work_path(spark, "stream_exits")
     checkpoint = checkpoint or target + "_checkpoint"
-    sink = exit_table(spark, target, buckets)
+    sink = MergedTable(spark, target, ex.newest_exit, compact_every)
 
-    def handle(batch: DataFrame, _id: int) -> None:
-        sink.upsert(ex.exit_candidates(batch, ex.SALES_ENTITY_SETS))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink.apply(ex.exit_candidates(batch, ex.SALES_ENTITY_SETS), batch_id)
 
-    run_available(stream_source(spark, root, "document_events", layout), handle, checkpoint)
-    return spark.read.parquet(target).select(*ex.EXIT_COLUMNS)
+    run_available(stream_source(spark, root, "document_events", layout, files_per_trigger), handle, checkpoint)
+    return sink.read().select(*ex.EXIT_COLUMNS)
 
 
 class GapMonitor:
@@ -112,16 +99,18 @@ class GapMonitor:
             found = found.join(old, gp.KEYS + ["gapFrom", "gapTo"], "left_anti")
         alerts = found
         alerts.write.mode("overwrite").parquet(f"{self.path}/alerts/batch={batch_id}")
-        for row in alerts.limit(20).collect():
-            log.warning("lost events %s/%s: %s..%s", row.bcCompanyId, row._environment, row.gapFrom, row.gapTo)
+        lost = self.spark.read.schema(alerts.schema).parquet(f"{self.path}/alerts/batch={batch_id}").count()
+        if lost:
+            log.warning("%s new gaps in the event numbering; see %s/alerts/batch=%s", lost, self.path, batch_id)
 
 
 def stream_event_gap_monitor(spark: SparkSession, root: str, target: str | None = None,
-                             checkpoint: str | None = None, layout: str = DEFAULT_LAYOUT) -> DataFrame:
+                             checkpoint: str | None = None, layout: str = DEFAULT_LAYOUT,
+                             files_per_trigger: int = 1) -> DataFrame:
     """Watch the event stream for lost sequence numbers; return the gaps known after the stream."""
     target = target or work_path(spark, "gap_monitor")
     checkpoint = checkpoint or target + "_checkpoint"
     monitor = GapMonitor(spark, target)
-    run_available(stream_source(spark, root, "document_events", layout), monitor.handle, checkpoint)
+    run_available(stream_source(spark, root, "document_events", layout, files_per_trigger), monitor.handle, checkpoint)
     state = monitor.latest()
     return gp.gaps_between(state)

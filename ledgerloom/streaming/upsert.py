@@ -1,61 +1,54 @@
-"""Upserting micro-batches into a keyed Parquet table.
+"""Keeping a merged table from micro-batches, by appending changes.
 
-The table is split into hash buckets of its key (a partition column). Each
-micro-batch reads only the buckets it touches, merges them with the batch by
-the table's own merge rule, cuts the lineage with a reliable checkpoint (so
-the write does not read the files it replaces), and overwrites just those
-buckets. Merge rules are idempotent (newest version, highest sequence), so a
-batch replayed after a failure leaves the same table.
+Each batch's changes, merged by the table's own rule, go to a folder named after
+the batch; a replayed batch writes its folder anew. From time to time everything
+so far is merged into a new base, which counts once it is recorded as complete.
+Nothing that a reader may need is ever replaced, so a crash at any point loses
+no rows. Merge rules are idempotent (newest version, highest sequence), so
+reading a change twice leaves the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-BUCKET = "_bucket"
 
 
-class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list, buckets: int,
-                 merge: Callable[[DataFrame], DataFrame]):
+class MergedTable:
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 20,
+                 files_per_batch: int | None = None):
         self.spark = spark
         self.path = path
-        self.key = key
-        self.buckets = buckets
         self.merge = merge
+        self.compact_every = compact_every
+        self.files_per_batch = files_per_batch
 
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes; every `compact_every` batches, write a new base."""
+        changes = self.merge(batch)
+        if self.files_per_batch:
+            changes = changes.repartition(self.files_per_batch)
+        changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0 and self._base() != batch_id:
+            self.read().write.mode("overwrite").parquet(f"{self.path}/bases/batch={batch_id}")
+            self.spark.range(1).select(F.lit(batch_id).alias("base")).write.mode("append").parquet(f"{self.path}/complete")
 
-    def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def read(self) -> DataFrame:
+        """The table as of the last batch: the newest complete base and all later changes."""
+        base = self._base()
+        rows = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > base).drop("batch")
+        if base >= 0:
+            rows = rows.unionByName(self.spark.read.parquet(f"{self.path}/bases/batch={base}"), allowMissingColumns=True)
+        return self.merge(rows)
 
-    def upsert(self, batch: DataFrame) -> None:
-        merged_batch = self.merge(batch)
-        staged = self.bucket_of(merged_batch)
-        touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        existing = self.read()
-        if existing is not None:
-            existing = existing.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            combined = self.bucket_of(self.merge(existing.unionByName(merged_batch, allowMissingColumns=True)))
-        else:
-            combined = staged
-        combined = combined.checkpoint(eager=True)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    def _base(self) -> int:
         try:
-            combined.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            return self.spark.read.parquet(f"{self.path}/complete").agg(F.max("base")).first()[0]
+        except AnalysisException:
+            return -1
 
 
 def stream_source(spark: SparkSession, root: str, table: str, layout: str = "{root}/{table}.parquet",

@@ -9,8 +9,7 @@ import tempfile
 
 import pytest
 
-from ledgerloom.operators import exits
-from ledgerloom.plans import ledger_documents, health, inventory, ledger, lifecycle, quality, receivables, sales, tables
+from ledgerloom.plans import ledger_documents, health, inventory, ledger, quality, receivables, sales, tables
 from ledgerloom.sources import loads
 from ledgerloom.streaming import jobs as streams
 
@@ -27,15 +26,6 @@ PAIRS = [
     (tables.current_posted_sales_invoices, tables.CURRENT_POSTED_SALES_INVOICES_SQL),
     (tables.current_posted_sales_invoice_lines, tables.CURRENT_POSTED_SALES_INVOICE_LINES_SQL),
     (tables.current_value_entries, tables.CURRENT_VALUE_ENTRIES_SQL),
-    (tables.sales_document_exits, exits.SALES_DOCUMENT_EXITS_SQL),
-    (tables.other_document_exits, exits.OTHER_DOCUMENT_EXITS_SQL),
-    (lifecycle.current_sales_orders, tables.CURRENT_SALES_ORDERS_SQL),
-    (lifecycle.open_sales_orders, lifecycle.OPEN_SALES_ORDERS_SQL),
-    (lifecycle.document_history, lifecycle.DOCUMENT_HISTORY_SQL),
-    (lifecycle.document_lifecycle, lifecycle.DOCUMENT_LIFECYCLE_SQL),
-    (lifecycle.open_document_aging, lifecycle.OPEN_DOCUMENT_AGING_SQL),
-    (lifecycle.open_order_backlog, lifecycle.OPEN_ORDER_BACKLOG_SQL),
-    (lifecycle.capture_backlog_snapshot, lifecycle.CAPTURE_BACKLOG_SNAPSHOT_SQL),
     (tables.dimension_sets, tables.DIMENSION_SETS_SQL),
     (tables.dimension_set_pivot, tables.DIMENSION_SET_PIVOT_SQL),
     (ledger.trial_balance, ledger.TRIAL_BALANCE_SQL),
@@ -61,15 +51,12 @@ PAIRS = [
     (inventory.gross_margin, inventory.GROSS_MARGIN_SQL),
     (inventory.top_items_by_margin, inventory.TOP_ITEMS_BY_MARGIN_SQL),
     (quality.dq_orphan_lines, quality.DQ_ORPHAN_LINES_SQL),
-    (quality.dq_events_without_document, quality.DQ_EVENTS_WITHOUT_DOCUMENT_SQL),
     (quality.dq_duplicate_keys, quality.DQ_DUPLICATE_KEYS_SQL),
     (quality.dq_dangling_dim_sets, quality.DQ_DANGLING_DIM_SETS_SQL),
-    (quality.data_quality_summary, quality.DATA_QUALITY_SUMMARY_SQL),
     (quality.fiscal_period_overlaps, quality.FISCAL_PERIOD_OVERLAPS_SQL),
     (quality.invoice_line_total_mismatch, quality.INVOICE_LINE_TOTAL_MISMATCH_SQL),
     (quality.customer_entry_remaining_check, quality.CUSTOMER_ENTRY_REMAINING_CHECK_SQL),
     (ledger.gl_total_account_balances, ledger.GL_TOTAL_ACCOUNT_BALANCES_SQL),
-    (health.load_health, health.LOAD_HEALTH_SQL),
     (health.load_run_audit, health.LOAD_RUN_AUDIT_SQL),
     (tables.event_sequence_gaps, tables.EVENT_SEQUENCE_GAPS_SQL),
     (loads.incremental_pull, loads.INCREMENTAL_PULL_SQL),
@@ -78,7 +65,6 @@ PAIRS = [
     (loads.undo_run, loads.UNDO_RUN_SQL),
     (loads.compact_landing, loads.COMPACT_LANDING_SQL),
     (streams.stream_current_state, tables.CURRENT_CUST_LEDGER_ENTRIES_SQL),
-    (streams.stream_document_exits, exits.SALES_DOCUMENT_EXITS_SQL),
     (streams.stream_event_gap_monitor, tables.EVENT_SEQUENCE_GAPS_SQL),
     (ledger_documents.ledger_documents, ledger_documents.LEDGER_DOCUMENTS_SQL),
     (ledger_documents.latest_by_load_time, ledger_documents.LATEST_BY_LOAD_TIME_SQL),

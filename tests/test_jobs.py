@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import analytics
+from ledgerloom.plans import analytics, ledger, lifecycle, payables
 from ledgerloom.sources import loads
 from ledgerloom.sources.landing import Landing
 from ledgerloom.streaming import jobs as streams
@@ -125,3 +125,48 @@ def test_forecast_gives_three_months_per_company(spark, root):
     out = analytics.sales_forecast(spark, root, output_path=tempfile.mkdtemp(prefix="ledgerloom-forecast-"))
     per_company = {r[0]: r[1] for r in out.groupBy("bcCompanyId").count().collect()}
     assert per_company and all(n == 3 for n in per_company.values())
+
+
+def test_landing_runs_share_one_layout_and_keep_their_names(spark, root):
+    target = tempfile.mkdtemp(prefix="ledgerloom-runs-") + "/gl"
+    first = loads.bounded_first_load(spark, root, target=target).count()
+    batch = Landing(spark, root).raw("gl_entries").limit(5)
+    assert {r._runNumber for r in loads.append_landing(batch, target, "production", "007").collect()} == {"007"}
+    stored = lambda: loads.read_runs(spark, target, batch.schema)
+    assert stored().count() == first + 5
+    assert stored().where("_runNumber = '007'").count() == 5
+    assert loads.append_landing(batch.limit(0), target, "production", "007").count() == 0
+    assert stored().count() == first
+    assert loads.append_landing(batch.limit(0), target + "-new", "production", "1").count() == 0
+
+
+def test_an_empty_capture_replaces_the_day(spark, root):
+    path = tempfile.mkdtemp(prefix="ledgerloom-backlog-") + "/history"
+    aged = lifecycle.open_document_aging(spark, root, "2026-06-30")
+    assert lifecycle.capture_backlog(aged, "2026-06-29", path).count() == aged.count() > 0
+    assert lifecycle.capture_backlog(aged, "2026-06-30", path).count() == aged.count()
+    assert lifecycle.capture_backlog(aged.limit(0), "2026-06-30", path).count() == 0
+    assert spark.read.parquet(path).count() == aged.count()
+
+
+def test_short_sales_histories_are_forecast_at_their_level(spark):
+    monthly = spark.createDataFrame([("c", dt.date(2025, m, 1), 100.0) for m in (1, 2, 3)], "bcCompanyId string, periodStart date, netSales double")
+    assert [r.forecastAmount for r in analytics.seasonal_forecast(monthly).collect()] == [100.0] * 3
+
+
+def test_backlog_by_dimension_counts_every_open_document_in_each_slot(spark, root):
+    counts = {r[0]: r[1] for r in lifecycle.backlog_by_dimension(spark, root).groupBy("dimensionNumber").agg(F.sum("documentCount")).collect()}
+    assert counts == dict.fromkeys(range(1, 9), lifecycle.open_document_aging(spark, root).count())
+
+
+def test_vendor_reports_hold_the_vendor_ledger(spark, root):
+    entries = Landing(spark, root).current("vendor_ledger_entries")
+    assert payables.vendor_statement(spark, root).count() == entries.count()
+    open_entries = entries.where("open and coalesce(remainingAmount, 0) <> 0")
+    aged = payables.ap_aging(spark, root, "2026-06-30")
+    assert aged.select("bcCompanyId", "entryNumber").distinct().count() == open_entries.select("bcCompanyId", "entryNumber").distinct().count()
+
+
+def test_total_accounts_with_open_ranges(spark):
+    accounts = spark.createDataFrame([("c", "9", "t", "4000.."), ("c", "8", "u", "..1999|2500")], "bcCompanyId string, number string, displayName string, totaling string")
+    assert {(r.totalAccountNumber, r._from, r._to) for r in ledger.totaling_ranges(accounts).collect()} == {("9", "4000", None), ("8", "", "1999"), ("8", "2500", "2500")}

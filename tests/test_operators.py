@@ -212,19 +212,23 @@ def test_facts_without_a_set_spread_and_never_match(spark):
     assert all(rows[f"e{i}"] is None for i in range(3000))
 
 
-def test_fiscal_range_join_fallback_equals_broadcast(spark, data_root):
-    import os
-
+def test_open_and_overlapping_fiscal_periods_match_by_date(spark):
     from ledgerloom.plans.ledger import with_fiscal_period
-    from ledgerloom.sources.landing import Landing
 
-    lake = Landing(spark, os.path.join(data_root, "sf0.01"))
-    gl = lake.current("gl_entries").select("id", "_environment", "bcCompanyId", "postingDate")
-    periods = lake.current("fiscal_periods")
-    cols = ["id", "_environment", "_fStart", "_fEnd", "_fName"]
-    broadcast = with_fiscal_period(gl, periods).select(*cols)
-    expanded = with_fiscal_period(gl, periods, max_broadcast_rows=0).select(*cols)
-    assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, expanded.collect()), key=repr)
+    d = dt.date
+    periods = spark.createDataFrame(
+        [("c", d(1900, 1, 1), None, 1900, 1, "open"), ("c", d(2025, 1, 1), d(2025, 1, 31), 2025, 1, "jan"), ("c", d(2025, 3, 1), d(2025, 2, 1), 2025, 3, "inverted")],
+        "bcCompanyId string, startingDate date, endingDate date, fiscalYear int, periodNumber int, name string")
+    entries = spark.createDataFrame([(1, "c", d(2025, 1, 31)), (2, "c", d(2098, 5, 5)), (3, "x", d(2025, 1, 1)), (4, "c", None)],
+                                    "n int, bcCompanyId string, postingDate date")
+    got = {(r.n, r._fName) for r in with_fiscal_period(entries, periods, entries).collect()}
+    assert got == {(1, "open"), (1, "jan"), (2, "open"), (3, None), (4, None)}
+
+
+def test_long_chains_are_one_component(spark):
+    nodes = spark.createDataFrame([("c", str(i)) for i in range(1000, 1301)], "bcCompanyId string, node string")
+    edges = spark.createDataFrame([("c", str(i), str(i + 1)) for i in range(1000, 1300)], "bcCompanyId string, src string, dst string")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {"1000"}
 
 
 def test_fiscal_overlaps_by_month_match_brute_force(spark, tmp_path):
@@ -239,6 +243,7 @@ def test_fiscal_overlaps_by_month_match_brute_force(spark, tmp_path):
         ("p4", "c1", d(2025, 5, 10), d(2025, 4, 1)),  # ends before it starts
         ("p5", "c1", None, d(2025, 12, 31)),  # no start
         ("p6", "c2", d(2025, 1, 1), d(2025, 1, 31)),
+        ("p9", "c1", d(1900, 1, 1), None),  # open-ended since long ago
         ("p7", "c2", d(2025, 1, 31), d(2025, 2, 28)),  # shares one day with p6
         ("p8", "c2", d(2025, 3, 1), d(2025, 3, 31)),
     ]
@@ -246,20 +251,21 @@ def test_fiscal_overlaps_by_month_match_brute_force(spark, tmp_path):
     rows = []
     for pid, co, start, end in periods:
         values = dict.fromkeys(cols)
+        # Each period is present in two environments.
         values.update(id=pid, bcCompanyId=co, name=pid, startingDate=start, endingDate=end,
                       _loadedAt=ts(0), _runNumber="r1", lastModifiedDateTime=ts(0))
-        rows.append(tuple(values[c] for c in cols))
+        rows.extend(tuple({**values, "_environment": env}[c] for c in cols) for env in ("production", "sandbox"))
     spark.createDataFrame(rows, catalog.schema("fiscal_periods")).write.parquet(str(tmp_path / "fiscal_periods.parquet"))
 
     far = d(9999, 12, 31)
     expected = set()
     for a in periods:
         for b in periods:
-            if a[1] != b[1] or a[0] == b[0] or a[2] is None or b[2] is None:
+            if a[1] != b[1] or a[0] == b[0] or any(p[2] is None or p[3] and p[3] < p[2] for p in (a, b)):
                 continue
             if a[2] <= (b[3] or far) and b[2] <= (a[3] or far) and (a[2], a[0]) < (b[2], b[0]):
                 expected.add((a[1], a[0], b[0]))
     got = [(r.bcCompanyId, r.firstId, r.secondId) for r in fiscal_period_overlaps(spark, str(tmp_path)).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
-    assert ("c2", "p6", "p7") in expected and ("c1", "p3", "p4") in expected
+    assert ("c2", "p6", "p7") in expected and ("c1", "p9", "p3") in expected

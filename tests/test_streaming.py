@@ -10,9 +10,11 @@ import duckdb
 import pytest
 
 from ledgerloom.operators import exits
+from ledgerloom.operators.current import resolve_latest
 from ledgerloom.operators.gaps import sequence_gaps
 from ledgerloom.sources.landing import Landing
 from ledgerloom.streaming import jobs as streams
+from ledgerloom.streaming.upsert import MergedTable
 
 from oracle import rows_of_spark
 
@@ -48,7 +50,7 @@ def _same(a, b):
 def test_current_state_stream_equals_batch(spark, root, reverse):
     folder = _split(root, "cust_ledger_entries", reverse)
     target = tempfile.mkdtemp(prefix="ledgerloom-st-") + "/cle"
-    got = streams.stream_current_state(spark, folder, target=target, layout="{root}/{table}", buckets=4)
+    got = streams.stream_current_state(spark, folder, target=target, layout="{root}/{table}", compact_every=2)
     _same(Landing(spark, root).current("cust_ledger_entries"), got)
 
 
@@ -56,7 +58,7 @@ def test_current_state_stream_equals_batch(spark, root, reverse):
 def test_exit_stream_equals_batch(spark, root, reverse):
     folder = _split(root, "document_events", reverse)
     target = tempfile.mkdtemp(prefix="ledgerloom-sx-") + "/exits"
-    got = streams.stream_document_exits(spark, folder, target=target, layout="{root}/{table}", buckets=4)
+    got = streams.stream_document_exits(spark, folder, target=target, layout="{root}/{table}", compact_every=2)
     _same(exits.sales_document_exits(Landing(spark, root).raw("document_events")), got)
 
 
@@ -66,3 +68,16 @@ def test_gap_monitor_equals_batch(spark, root, reverse):
     target = tempfile.mkdtemp(prefix="ledgerloom-sg-") + "/gaps"
     got = streams.stream_event_gap_monitor(spark, folder, target=target, layout="{root}/{table}")
     _same(sequence_gaps(Landing(spark, root).raw("document_events")), got)
+
+
+def test_a_base_that_was_not_completed_loses_nothing(spark, root):
+    """A crash after a base's files are written but before it is recorded leaves the table as it was."""
+    rows = Landing(spark, root).raw("cust_ledger_entries")
+    table = MergedTable(spark, tempfile.mkdtemp(prefix="ledgerloom-crash-") + "/t", resolve_latest, compact_every=2)
+    halves = [rows.where("_loadedAt < '2025-06-01'"), rows.where("_loadedAt >= '2025-06-01'")]
+    table.apply(halves[0], 0)
+    halves[1].limit(3).write.parquet(f"{table.path}/bases/batch=1")
+    _same(resolve_latest(halves[0]), table.read())
+    table.apply(halves[1], 1)
+    table.apply(halves[1], 1)
+    _same(resolve_latest(rows), table.read())
