@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import code, days_between, month_start
 from ..operators.components import connected_components
 from ..operators.exits import PURCHASE_POSTING_EVENTS, SALES_POSTING_EVENTS, TRANSFER_POSTING_EVENTS
+from ..session import stored, work_path
 from ..sources.landing import Landing
 from .sales import sales_analysis
 
@@ -214,10 +215,10 @@ def forecast_backtest(monthly: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def sales_forecast(spark, root: str, horizon: int = 3, output_path: str | None = None) -> DataFrame:
-    """Monthly net sales forecast per company for the months after the data ends."""
-    monthly = monthly_net_sales(spark, root)
+    """Monthly net sales forecast per company for the months after the data ends; stored with its backtest error."""
+    # A tiny table that the forecast and its backtest read many times.
+    monthly = stored(monthly_net_sales(spark, root), "monthly_sales")
+    output_path = output_path or work_path(spark, "sales_forecast")
+    stored(forecast_backtest(monthly, horizon), "backtest", f"{output_path}/backtest")
     result = seasonal_forecast(monthly, horizon).select("bcCompanyId", "periodStart", "forecastAmount")
-    if output_path:
-        result.write.mode("overwrite").parquet(f"{output_path}/forecast")
-        forecast_backtest(monthly, horizon).write.mode("overwrite").parquet(f"{output_path}/backtest")
-    return result
+    return stored(result, "forecast", f"{output_path}/forecast")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, OPEN_END, as_date, code, env_key, month_name, month_start
 from ..functions.joins import broadcast_if_small
 from ..operators.dimensions import pivot_columns, value_code_columns, with_dimensions
+from ..session import alerted, stored
 from ..sources.landing import Landing
 from .tables import CURRENT_SQL, DIMENSION_SET_PIVOT_SQL
 
@@ -94,8 +95,11 @@ def with_fiscal_period(gl: DataFrame, periods: DataFrame, dates: DataFrame) -> D
     return gl.join(calendar, (gl.bcCompanyId == F.col("_dCo")) & (gl.postingDate == F.col("_dDate")), "left").drop("_dCo", "_dDate")
 
 
-def trial_balance(spark, root: str) -> DataFrame:
-    """Debits, credits, net change and running balance per company, account, fiscal period and dimensions."""
+def trial_balance(spark, root: str, path: str | None = None) -> DataFrame:
+    """Debits, credits, net change and running balance per company, account, fiscal period and dimensions.
+
+    The table is written to `path`, or to a new place in the shared folder.
+    """
     lake = Landing(spark, root)
     # Entries are summed first, so the joins read sums per account, dimension set and day.
     sums = _entries(lake).groupBy("bcCompanyId", "bcCompanyName", "accountNumber", "dimensionSetId", "postingDate").agg(
@@ -128,20 +132,11 @@ def trial_balance(spark, root: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     tb = tb.withColumn("balanceToDate", F.sum("netChange").over(w).cast(MONEY))
-    return _with_account(tb, _accounts(lake)).select(*TB_COLUMNS)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Publish a report as Parquet at a new path; readers switch to it once written."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    return stored(_with_account(tb, _accounts(lake)).select(*TB_COLUMNS), "trial_balance", path)
 
 
 def gl_transaction_balance_check(spark, root: str) -> DataFrame:
-    """G/L transactions whose entries do not sum to zero; a clean ledger gives no rows."""
+    """G/L transactions whose entries do not sum to zero; they are stored and logged as an alert."""
     gl = Landing(spark, root).current("gl_entries")
     sums = gl.groupBy("bcCompanyId", env_key().alias("_environment"), "transactionNumber").agg(
         F.count(F.lit(1)).alias("entryCount"),
@@ -149,18 +144,8 @@ def gl_transaction_balance_check(spark, root: str) -> DataFrame:
         F.sum("debitAmount").alias("debitSum"),
         F.sum("creditAmount").alias("creditSum"),
     )
-    return sums.where((F.col("amountSum") != 0) | (F.col("debitSum") != F.col("creditSum")))
-
-
-class UnbalancedLedger(RuntimeError):
-    """Raised when a validation returns findings."""
-
-
-def raise_if_rows(df: DataFrame, what: str) -> None:
-    """Alert hook: fail the run when a validation has findings."""
-    sample = df.limit(5).collect()
-    if sample:
-        raise UnbalancedLedger(f"{what}: findings present, e.g. {[r.asDict() for r in sample]}")
+    unbalanced = sums.where((F.col("amountSum") != 0) | (F.col("debitSum") != F.col("creditSum")))
+    return alerted(stored(unbalanced, "unbalanced_transactions"), "unbalanced G/L transactions")
 
 
 def gl_daily_account_balances(spark, root: str) -> DataFrame:

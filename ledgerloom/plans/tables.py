@@ -8,15 +8,16 @@ from ..operators import exits
 from ..operators.current import current_state_sql
 from ..operators.dimensions import dimension_set_pivot_sql
 from ..sources.catalog import LANDING_TABLES
+from ..session import stored
 from ..sources.landing import Landing
 
 
 def _current(table: str):
-    def job(spark, root: str) -> DataFrame:
-        return Landing(spark, root).current(table)
+    def job(spark, root: str, path: str | None = None) -> DataFrame:
+        return stored(Landing(spark, root).current(table), f"current_{table}", path)
 
     job.__name__ = f"current_{table}"
-    job.__doc__ = f"Current state of {table}: one row per (environment key, lower-cased id)."
+    job.__doc__ = f"Current state of {table}: one row per (environment key, lower-cased id), written anew by each run."
     return job
 
 

@@ -8,11 +8,13 @@ happens in local test sessions.
 
 from __future__ import annotations
 
-import os
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 # Settings a warehouse session wants at any scale: adaptive execution (runtime
 # broadcast of small shuffled sides, skew-join splitting, partition coalescing)
@@ -64,7 +66,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's output."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "ledgerloom", *parts, uuid.uuid4().hex)
+    return "/".join([ensure_checkpoint_dir(spark), "ledgerloom", *parts, uuid.uuid4().hex])
+
+
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a job's result to a new place (by default in the shared folder) and return what was written."""
+    target = path or work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def alerted(findings: DataFrame, what: str) -> DataFrame:
+    """Log an alert if a stored check has findings."""
+    count = findings.count()
+    if count:
+        log.warning("%s: %s findings in %s", what, count, findings.inputFiles()[0].rsplit("/", 1)[0])
+    return findings
