@@ -24,6 +24,10 @@ from . import catalog
 from .landing import Landing
 
 
+# Landing tables have a folder for each load, named by its run number; the first load of a feed has one, too.
+LOAD = "load"
+
+
 def write_part(df: DataFrame, path: str, column: str, value) -> DataFrame:
     """Replace the part of a table whose `column` has one value, and return what it holds then.
 
@@ -37,8 +41,8 @@ def write_part(df: DataFrame, path: str, column: str, value) -> DataFrame:
 
 
 def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A landing table written run by run, with run numbers as text."""
-    return spark.read.schema(schema).parquet(path)
+    """A landing table written load by load, first load and appends alike, with the columns of `schema`."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def stamp_batch(source: DataFrame, environment: str, run: str, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -60,7 +64,8 @@ def append_landing(batch: DataFrame, target: str, environment: str, run: str,
     Nothing already landed is matched or merged. Rerunning the same run
     overwrites only that run's partition, so its rows never land twice.
     """
-    return write_part(stamp_batch(batch, environment, run, loaded_at), target, "_runNumber", run)
+    stamped = stamp_batch(batch, environment, run, loaded_at)
+    return write_part(stamped.withColumn(LOAD, F.lit(run)), target, LOAD, run).select(*stamped.columns)
 
 
 def append_landing_batch(spark: SparkSession, root: str, environment: str = "production", run: str | None = None,
@@ -157,8 +162,7 @@ def bounded_first_load(spark: SparkSession, root: str, start="2025-01-01", targe
     """First load of a large ledger feed, limited to postings on or after a start date."""
     source = Landing(spark, root).raw(table)
     target = target or work_path(spark, "first_load", table)
-    # The same layout as later appends have, one folder per run.
-    source.where(F.col("postingDate") >= F.lit(as_date(start))).write.mode("errorifexists").partitionBy("_runNumber").parquet(target)
+    source.where(F.col("postingDate") >= F.lit(as_date(start))).write.mode("errorifexists").parquet(f"{target}/{LOAD}=first-load")
     return read_runs(spark, target, source.schema)
 
 
