@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, OPEN_END, as_date, code, env_key, month_name, month_start
-from ..functions.joins import broadcast_if_small
 from ..operators.dimensions import pivot_columns, value_code_columns, with_dimensions
 from ..session import alerted, stored
 from ..sources.landing import Landing
@@ -324,8 +323,7 @@ def gl_total_account_balances(spark, root: str, as_of=None) -> DataFrame:
     """Balance of every Total account: the G/L entries of all account numbers in its totaling ranges.
 
     Entries are first summed per (company, account), a table the size of the
-    chart of accounts, so the range join runs over two small tables (the range
-    side broadcast after a size check). A posting account inside two ranges of
+    chart of accounts, so the range join runs over two small tables. A posting account inside two ranges of
     one total counts once.
     """
     lake = Landing(spark, root)
@@ -336,7 +334,7 @@ def gl_total_account_balances(spark, root: str, as_of=None) -> DataFrame:
         F.sum("debitAmount").alias("_debit"), F.sum("creditAmount").alias("_credit"),
         F.sum("amount").alias("_net"), F.count(F.lit(1)).alias("_n"),
     )
-    ranges, _ = broadcast_if_small(totaling_ranges(lake.current("gl_accounts")))
+    ranges = totaling_ranges(lake.current("gl_accounts"))
     pairs = ranges.join(
         per_account,
         (per_account._gCo == ranges.bcCompanyId) & (per_account._gNum >= ranges._from)

@@ -17,7 +17,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from ..functions.columns import as_date, env_key
-from ..functions.joins import broadcast_if_small
 from ..operators.current import current_state_sql, resolve_latest
 from ..session import work_path
 from . import catalog
@@ -117,7 +116,8 @@ def pull_since(source: DataFrame, cursor: str, keys: list[str], marks: DataFrame
     keyed = source.withColumn("_key_env", env_key()) if "_key_env" in keys else source
     if marks is None:
         return keyed.drop("_key_env") if "_key_env" in keys else keyed
-    m, _ = broadcast_if_small(marks.select(*[F.col(k).alias("_m_" + k) for k in keys], F.col("mark").alias("_mark")))
+    # Marks are a stored table of one row per key; Spark broadcasts it while its files are small.
+    m = marks.select(*[F.col(k).alias("_m_" + k) for k in keys], F.col("mark").alias("_mark"))
     cond = None
     for k in keys:
         c = keyed[k].eqNullSafe(F.col("_m_" + k))
