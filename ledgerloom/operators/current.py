@@ -19,7 +19,7 @@ of the whole row. Either way the winner is the same on every rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import env_key, norm_id, row_hash, source_clock
@@ -37,14 +37,7 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True, from_
     """
     cols = [c for c in landing.columns if c != "_firstLoadedAt"]
     first = "_firstLoadedAt" if "_firstLoadedAt" in landing.columns else "_loadedAt"
-    keyed, tie = _with_tie_break(landing.withColumns({"id": norm_id("id"), ENV_KEY: env_key()}), cols, from_files)
-    clock = [source_clock().desc()] if "lastModifiedDateTime" in cols else []
-    if order_by_source_clock:
-        order = [*clock, F.col("_loadedAt").desc()]
-    else:
-        # Load time decides; versions of one load follow their source clock.
-        order = [F.col("_loadedAt").desc(), *clock]
-    order.extend(F.col(c).desc() for c in tie)
+    keyed, order, tie = keyed_versions(landing, order_by_source_clock, from_files)
     by_key = Window.partitionBy(ENV_KEY, "id")
     ranked = keyed.withColumns({
         "_firstLoadedAt": F.min(first).over(by_key),
@@ -55,6 +48,18 @@ def resolve_latest(landing: DataFrame, order_by_source_clock: bool = True, from_
     return out if out.columns[-1] == "_firstLoadedAt" else out.select(*cols, "_firstLoadedAt")
 
 
+def keyed_versions(landing: DataFrame, order_by_source_clock: bool = True,
+                   from_files: bool = False) -> tuple[DataFrame, list[Column], list[str]]:
+    """Versions with their record key (``_envKey``, lower-cased ``id``), their order from newest
+    to oldest, and the names of the helper columns that the order uses."""
+    cols = [c for c in landing.columns if c != "_firstLoadedAt"]
+    keyed, tie = _with_tie_break(landing.withColumns({"id": norm_id("id"), ENV_KEY: env_key()}), cols, from_files)
+    clock = [source_clock().desc()] if "lastModifiedDateTime" in cols else []
+    # Where load time decides, versions of one load follow their source clock.
+    order = [*clock, F.col("_loadedAt").desc()] if order_by_source_clock else [F.col("_loadedAt").desc(), *clock]
+    return keyed, [*order, *[F.col(c).desc() for c in tie]], tie
+
+
 def _with_tie_break(keyed: DataFrame, cols: list[str], from_files: bool) -> tuple[DataFrame, list[str]]:
     """Add the last version-order key: the row's place in its file, else a whole-row hash."""
     if from_files:

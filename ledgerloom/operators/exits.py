@@ -10,7 +10,7 @@ fixed by the rules below), and one shuffle keeps the newest exit per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.columns import NULL_CLOCK, code, env_key, non_blank
@@ -104,6 +104,7 @@ def exit_candidates(events: DataFrame, entity_sets=None) -> DataFrame:
         "documentNumber",
         "documentId",
         "sourceDocumentNumber",
+        "_loadedAt",
     )
     joined = ev.join(
         rules,
@@ -137,15 +138,29 @@ def exit_candidates(events: DataFrame, entity_sets=None) -> DataFrame:
         exit_ref.alias("exitRef"),
         F.col("occurredAt").alias("exitedAt"),
         "sequence",
+        "_loadedAt",
     )
 
 
-def newest_exit(candidates: DataFrame) -> DataFrame:
-    """Keep the exit with the highest sequence per (set, company, environment, kind, key)."""
+def _newest_first() -> WindowSpec:
     key = ["entitySet", "bcCompanyId", "_environment", "matchKind", "matchId", "matchNumber"]
-    w = Window.partitionBy(*key).orderBy(
+    return Window.partitionBy(*key).orderBy(
         F.col("sequence").desc(), F.col("exitedAt").desc(), F.col("rowState"), F.col("exitRef")
     )
+
+
+def exits_over_time(events: DataFrame, entity_sets=None) -> DataFrame:
+    """Every exit with the span in which it was the newest one known: from ``knownFrom`` until before
+    ``knownUntil`` (null: still), in load time."""
+    better = _newest_first().rowsBetween(Window.unboundedPreceding, -1)
+    spans = exit_candidates(events, entity_sets).select(
+        *EXIT_COLUMNS, F.col("_loadedAt").alias("knownFrom"), F.min("_loadedAt").over(better).alias("knownUntil"))
+    return spans.where(F.col("knownUntil").isNull() | (F.col("knownUntil") > F.col("knownFrom")))
+
+
+def newest_exit(candidates: DataFrame) -> DataFrame:
+    """Keep the exit with the highest sequence per (set, company, environment, kind, key)."""
+    w = _newest_first()
     return candidates.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(*EXIT_COLUMNS)
 
 
@@ -163,7 +178,7 @@ def other_document_exits(events: DataFrame) -> DataFrame:
     return document_exits(events, sets)
 
 
-def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -> DataFrame:
+def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str, as_of: str | None = None) -> DataFrame:
     """Attach ``_rowState``, ``_exitedAt`` and ``_exitRef`` to resolved documents.
 
     The by-id and by-number exits are looked up separately (each key holds at
@@ -171,8 +186,21 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
     ignored when the document changed after it (a partly posted order stays
     open). Of the remaining two, the higher sequence wins; a tie goes to the
     by-id exit.
+
+    With ``as_of``, a date column of the documents, each row gets its state as
+    known at the end of that day, and ``exits`` comes from `exits_over_time`.
     """
     cols = resolved.columns
+
+    def span(prefix: str) -> list[Column]:
+        return [] if as_of is None else [F.to_date(c).alias(prefix + c) for c in ("knownFrom", "knownUntil")]
+
+    def known(prefix: str) -> Column:
+        if as_of is None:
+            return F.lit(True)
+        until = F.col(prefix + "knownUntil")
+        return (F.col(prefix + "knownFrom") <= F.col(as_of)) & (until.isNull() | (until > F.col(as_of)))
+
     # matchKind is part of the newest-exit window key, so each filter below
     # reaches the event scan: each lookup shuffles only its own kind of exit.
     mine = exits.where(F.col("entitySet") == entity_set)
@@ -184,6 +212,7 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
         F.col("exitedAt").alias("_iAt"),
         F.col("exitRef").alias("_iRef"),
         F.col("sequence").alias("_iSeq"),
+        *span("_i_"),
     )
     by_number = mine.where(F.col("matchKind") == "number").select(
         F.col("bcCompanyId").alias("_nCo"),
@@ -193,19 +222,21 @@ def with_derived_state(resolved: DataFrame, exits: DataFrame, entity_set: str) -
         F.col("exitedAt").alias("_nAt"),
         F.col("exitRef").alias("_nRef"),
         F.col("sequence").alias("_nSeq"),
+        *span("_n_"),
     )
     docs = resolved.withColumn("_dEnv", env_key()).withColumn("_dNum", code("number"))
     clock = F.coalesce(F.col("lastModifiedDateTime"), F.lit(NULL_CLOCK).cast("timestamp_ntz"))
     joined = docs.join(
         by_id,
-        (docs.bcCompanyId == by_id._iCo) & (docs._dEnv == by_id._iEnv) & (docs.id == by_id._iKey),
+        (docs.bcCompanyId == by_id._iCo) & (docs._dEnv == by_id._iEnv) & (docs.id == by_id._iKey) & known("_i_"),
         "left",
     ).join(
         by_number,
         (F.col("bcCompanyId") == by_number._nCo)
         & (F.col("_dEnv") == by_number._nEnv)
         & (F.col("_dNum") == by_number._nKey)
-        & ~((by_number._nState == "Posted") & (clock > by_number._nAt)),
+        & ~((by_number._nState == "Posted") & (clock > by_number._nAt))
+        & known("_n_"),
         "left",
     )
     id_wins = F.col("_iSeq").isNotNull() & (F.col("_iSeq") >= F.coalesce(F.col("_nSeq"), F.lit(-1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, RATIO, month_start
+from ..functions.columns import MONEY, RATIO, code, env_key, month_start
 from ..sources.landing import Landing
 from .sales import top_n
 from .tables import CURRENT_SQL
@@ -33,9 +33,38 @@ def inventory_valuation_frame(values: DataFrame) -> DataFrame:
     )
 
 
-def inventory_valuation(spark, root: str) -> DataFrame:
+def inventory_valuation(spark, root: str, environment: str | None = None) -> DataFrame:
     """Inventory quantity and cost per company, item, variant, location and posting group."""
-    return inventory_valuation_frame(Landing(spark, root).current("value_entries"))
+    return inventory_valuation_frame(Landing(spark, root, environment=environment).current("value_entries"))
+
+
+def inventory_on_hand(spark, root: str, environment: str | None = None) -> DataFrame:
+    """Stock on hand per item and location, its status against reorder point and safety stock, and its value.
+
+    The location's own policy (no variant) gives the reorder point. Where one item or policy exists under several
+    ids, the one with the smallest id counts, so stock is never multiplied. An unknown available quantity has
+    the status 'Unknown'.
+    """
+    records = Landing(spark, root, environment=environment).current("master_records")
+    stock = records.where("recordType = 'Item Availability'").withColumns(
+        {"itemNumber": code("itemNo"), "locationCode": code("locationCode")})
+    items = records.where("recordType = 'Item'").groupBy("bcCompanyId", code("number").alias("itemNumber")).agg(
+        F.min_by(F.struct("displayName", "itemCategoryCode", "baseUnitOfMeasure", "unitCost"), F.struct("id", env_key())).alias("_item"))
+    policies = records.where("recordType = 'Stockkeeping Unit' AND trim(coalesce(variantCode, '')) = ''").groupBy(
+        "bcCompanyId", code("itemNo").alias("itemNumber"), code("locationCode").alias("locationCode")).agg(
+        F.min_by(F.struct("reorderPoint", "reorderQuantity"), F.struct("id", env_key())).alias("_policy"))
+    available, point, safety = F.col("availableQuantity"), F.col("_policy.reorderPoint"), F.col("safetyStockQuantity")
+    status = (F.when(available.isNull(), "Unknown").when(available <= 0, "Out of stock")
+              .when(available <= point, "Below reorder point")
+              .when((safety > 0) & (available <= safety), "Below safety stock").otherwise("OK"))
+    rows = stock.drop("displayName", "itemCategoryCode", "baseUnitOfMeasure", "unitCost", "reorderPoint", "reorderQuantity")
+    return rows.join(items, ["bcCompanyId", "itemNumber"], "left").join(
+        policies, ["bcCompanyId", "itemNumber", "locationCode"], "left").select(
+        "bcCompanyId", "bcCompanyName", "_environment", "id", "itemNumber", "locationCode",
+        F.coalesce("_item.displayName", "description").alias("itemName"), "_item.itemCategoryCode", "_item.baseUnitOfMeasure",
+        "onHandQuantity", "reservedQuantity", "qtyOnPurchaseOrder", "availableQuantity", "_policy.reorderPoint",
+        "_policy.reorderQuantity", "safetyStockQuantity", status.alias("stockStatus"), "_item.unitCost",
+        (F.col("onHandQuantity") * F.coalesce("_item.unitCost", F.lit(0))).cast(MONEY).alias("indicativeValue"))
 
 
 def gross_margin_frame(values: DataFrame) -> DataFrame:

@@ -99,7 +99,10 @@ def trial_balance(spark, root: str, path: str | None = None) -> DataFrame:
 
     The table is written to `path`, or to a new place in the shared folder.
     """
-    lake = Landing(spark, root)
+    return stored(trial_balance_frame(Landing(spark, root)), "trial_balance", path)
+
+
+def trial_balance_frame(lake: Landing) -> DataFrame:
     # Entries are summed first, so the joins read sums per account, dimension set and day.
     sums = _entries(lake).groupBy("bcCompanyId", "bcCompanyName", "accountNumber", "dimensionSetId", "postingDate").agg(
         F.sum("debitAmount").alias("debitAmount"), F.sum("creditAmount").alias("creditAmount"),
@@ -131,7 +134,7 @@ def trial_balance(spark, root: str, path: str | None = None) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     tb = tb.withColumn("balanceToDate", F.sum("netChange").over(w).cast(MONEY))
-    return stored(_with_account(tb, _accounts(lake)).select(*TB_COLUMNS), "trial_balance", path)
+    return _with_account(tb, _accounts(lake)).select(*TB_COLUMNS)
 
 
 def gl_transaction_balance_check(spark, root: str) -> DataFrame:

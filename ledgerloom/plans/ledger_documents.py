@@ -3,7 +3,7 @@ state of a fully refreshed application feed.
 
 Each subledger branch maps its columns onto shared names (target <- source,
 ``None`` for a typed null); the mapping is data, so another party type is one
-more entry. Payments carry no due date.
+more entry. Customer payments carry no due date.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ LEDGER_DOCUMENT_COLUMNS = (
 # Per branch: (table, party type, {target: source}).
 LEDGER_BRANCHES = (
     ("cust_ledger_entries", "Customer", {"partyNumber": "customerNumber", "partyName": "customerName"}),
+    ("vendor_ledger_entries", "Vendor", {"partyNumber": "vendorNumber", "partyName": "vendorName"}),
 )
 
 
@@ -36,7 +37,8 @@ def ledger_branch(current: DataFrame, party_type: str, mapping: dict) -> DataFra
         if name == "partyType":
             cols.append(F.lit(party_type).alias(name))
         elif name == "dueDate":
-            cols.append(F.when(F.col("documentType") != "Payment", F.col("dueDate")).cast(dtype).alias(name))
+            due = F.col("dueDate") if party_type == "Vendor" else F.when(F.col("documentType") != "Payment", F.col("dueDate"))
+            cols.append(due.cast(dtype).alias(name))
         else:
             source = mapping.get(name, name)
             cols.append((F.col(source) if source in current.columns else F.lit(None)).cast(dtype).alias(name))
@@ -64,6 +66,9 @@ LEDGER_DOCUMENTS_SQL = f"""SELECT 'Customer' AS partyType, documentType, documen
   customerNumber AS partyNumber, customerName AS partyName, postingDate, documentDate,
   CASE WHEN documentType <> 'Payment' THEN dueDate END AS dueDate, currencyCode, amount, amountLcy,
   remainingAmount, open, entryNumber, dimensionSetId, bcCompanyId, bcCompanyName, _environment, id
-FROM ({CURRENT_SQL["cust_ledger_entries"]}) e WHERE coalesce(rtrim(documentType), '') <> ''"""
+FROM ({CURRENT_SQL["cust_ledger_entries"]}) e WHERE coalesce(rtrim(documentType), '') <> ''
+UNION ALL SELECT 'Vendor', documentType, documentNumber, externalDocumentNumber, vendorNumber, vendorName, postingDate, documentDate,
+  dueDate, currencyCode, amount, amountLcy, remainingAmount, open, entryNumber, dimensionSetId, bcCompanyId, bcCompanyName, _environment, id
+FROM ({current_state_sql("vendor_ledger_entries")}) v WHERE coalesce(rtrim(documentType), '') <> ''"""
 
 LATEST_BY_LOAD_TIME_SQL = current_state_sql("detailed_cust_ledger_entries", order_by_source_clock=False)

@@ -7,10 +7,14 @@ data (target <- source, or a typed null) so adding a set is one entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, as_date, days_between
+from ..operators.current import ENV_KEY, keyed_versions
+from ..operators.exits import exits_over_time, with_derived_state
 from ..operators.dimensions import ATTRIBUTES, SLOTS, with_dimensions
 from ..sources.landing import Landing
 
@@ -117,9 +121,8 @@ AGING_COLUMNS = [
 ]
 
 
-def open_document_aging_frame(history: DataFrame, as_of, more: tuple[str, ...] = ()) -> DataFrame:
-    a = as_date(as_of)
-    age = days_between(F.col("documentDate"), F.lit(a))
+def with_age(documents: DataFrame, as_of: Column) -> DataFrame:
+    """Add age in days, age bucket and overdue flag of open documents as of a date."""
     bucket = (
         F.when(F.col("documentDate").isNull(), "Unknown")
         .when(F.col("ageDays") <= 7, "0-7")
@@ -128,19 +131,56 @@ def open_document_aging_frame(history: DataFrame, as_of, more: tuple[str, ...] =
         .when(F.col("ageDays") <= 90, "61-90")
         .otherwise("90+")
     )
-    overdue = F.when(F.col("dueDate").isNotNull() & (F.col("dueDate") < F.lit(a)), 1).otherwise(0)
+    overdue = F.when(F.col("dueDate").isNotNull() & (F.col("dueDate") < as_of), 1).otherwise(0)
     return (
-        history.where(F.col("_rowState") == "Active")
-        .withColumn("ageDays", age)
+        documents.where(F.col("_rowState") == "Active")
+        .withColumn("ageDays", days_between(F.col("documentDate"), as_of))
         .withColumn("ageBucket", bucket)
         .withColumn("isOverdue", overdue.cast("int"))
-        .select(*AGING_COLUMNS, *more)
     )
 
 
-def open_document_aging(spark, root: str, as_of=None) -> DataFrame:
+def open_document_aging_frame(history: DataFrame, as_of, more: tuple[str, ...] = ()) -> DataFrame:
+    return with_age(history, F.lit(as_date(as_of))).select(*AGING_COLUMNS, *more)
+
+
+def open_document_aging(spark, root: str, as_of=None, environment: str | None = None) -> DataFrame:
     """Age and overdue flag of every open document as of a date (default today, UTC)."""
-    return open_document_aging_frame(document_history(spark, root), as_of)
+    return open_document_aging_frame(document_history_frame(Landing(spark, root, environment=environment)), as_of)
+
+
+def orders_by_month_end(orders: DataFrame, last: dt.date | None, from_files: bool = False) -> DataFrame:
+    """The current version of every order at each month end up to `last`, as known on that day.
+
+    A version is current from its load until a newer version is loaded, so each
+    version is repeated only for the month ends it was current at.
+    """
+    keyed, order, _ = keyed_versions(orders, from_files=from_files)
+    newer = Window.partitionBy(ENV_KEY, "id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.last_day(F.to_date("_loadedAt"))
+    until = F.last_day(F.to_date(F.min("_loadedAt").over(newer)))
+    spans = keyed.select(
+        "id", "bcCompanyId", "number", "currencyCode", "documentDate", "dueDate", "totalAmountExcludingTax",
+        "lastModifiedDateTime", "_environment", first.alias("_first"),
+        F.coalesce(F.add_months(F.trunc(until, "month"), -1), F.lit(last).cast("date")).alias("_last"))
+    months = F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("interval 1 month"))
+    held = spans.where(F.trunc("_first", "month") <= F.trunc("_last", "month"))
+    return held.withColumn("_month", F.explode(months)).withColumn("monthEnd", F.last_day("_month")).drop("_first", "_last", "_month")
+
+
+def backlog_over_time(spark, root: str) -> DataFrame:
+    """Open sales-order backlog at every past month end, by company, currency and age.
+
+    Each month end uses only what had landed by then, versions and events
+    alike, so later loads never change an earlier month.
+    """
+    lake = Landing(spark, root)
+    last = lake.raw("sales_orders").agg(F.max("_loadedAt")).first()[0]
+    orders = orders_by_month_end(lake.raw("sales_orders"), last and last.date(), from_files=True)
+    states = with_derived_state(orders, exits_over_time(lake.raw("document_events"), ["salesOrders"]), "salesOrders", as_of="monthEnd")
+    return with_age(states, F.col("monthEnd")).groupBy("monthEnd", "bcCompanyId", "currencyCode", "ageBucket").agg(
+        F.count(F.lit(1)).alias("documentCount"), F.sum("totalAmountExcludingTax").cast(MONEY).alias("backlogValue"),
+        F.sum("isOverdue").cast("bigint").alias("overdueCount"))
 
 
 BACKLOG_GROUP = [

@@ -36,8 +36,9 @@ def sales_analysis_frame(lines: DataFrame, headers: DataFrame, pivot: DataFrame)
     return with_dimensions(joined, pivot, value_code_columns()).select(*SALES_ANALYSIS_COLUMNS)
 
 
-def sales_analysis(spark, root: str) -> DataFrame:
-    lake = Landing(spark, root)
+def sales_analysis(spark, root: str, environment: str | None = None) -> DataFrame:
+    """Posted sales lines with their headers' attributes and the lines' dimensions."""
+    lake = Landing(spark, root, environment=environment)
     return sales_analysis_frame(
         lake.current("posted_sales_invoice_lines"), lake.current("posted_sales_invoices"), lake.dimension_pivot()
     )

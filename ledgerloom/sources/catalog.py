@@ -124,6 +124,9 @@ SCHEMA_DDL: dict[str, str] = {
 
 LANDING_TABLES: tuple[str, ...] = tuple(SCHEMA_DDL)
 
+# Purchasing tables, read with the schema of their files.
+PURCHASING_TABLES = ("master_records", "vendor_ledger_entries", "posted_purchase_documents", "posted_purchase_lines")
+
 # Name of each table's entity set in the source API, used where findings
 # name the set (data-quality checks) rather than the landing table.
 ENTITY_SET = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.columns import env_key
 from . import catalog
 
 DEFAULT_LAYOUT = "{root}/{table}.parquet"
@@ -20,18 +21,23 @@ class Landing:
 
     Frames are lazy; memoising only shares the logical plan between reports
     built from one object, so Catalyst sees one plan per report.
+
+    With an ``environment``, only its landing rows take part in anything built
+    from the object; a missing environment is the blank one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT):
+    def __init__(self, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT, environment: str | None = None):
         self.spark = spark
         self.root = root
         self.layout = layout
+        self.environment = environment
         self._memo: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         key = "raw:" + table
         if key not in self._memo:
-            self._memo[key] = read_landing(self.spark, self.root, table, self.layout)
+            rows = read_landing(self.spark, self.root, table, self.layout)
+            self._memo[key] = rows if self.environment is None else rows.where(env_key() == self.environment)
         return self._memo[key]
 
     def memo(self, key: str, build) -> DataFrame:

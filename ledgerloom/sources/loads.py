@@ -31,10 +31,11 @@ def write_part(df: DataFrame, path: str, column: str, value) -> DataFrame:
     """Replace the part of a table whose `column` has one value, and return what it holds then.
 
     An empty part is written too, so it replaces earlier rows like any other.
+    A blank value's folder has the name that Spark gives to missing values.
     Other parts and the session's settings stay as they are.
     """
     kept = df.drop(column)
-    part = f"{path}/{column}={quote(str(value), safe='-_.~ ')}"
+    part = f"{path}/{column}={quote(str(value), safe='-_.~ ') or '__HIVE_DEFAULT_PARTITION__'}"
     kept.write.mode("overwrite").parquet(part)
     return df.sparkSession.read.schema(kept.schema).parquet(part).withColumn(column, F.lit(value)).select(*df.columns)
 

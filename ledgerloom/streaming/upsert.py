@@ -28,21 +28,31 @@ class MergedTable:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's changes; every `compact_every` batches, write a new base."""
+        self.append(batch, batch_id)
+        self.compact_if_due(batch_id)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.merge(batch)
         if self.files_per_batch:
             changes = changes.repartition(self.files_per_batch)
         changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
+
+    def compact_if_due(self, batch_id: int) -> None:
         if (batch_id + 1) % self.compact_every == 0 and self._base() != batch_id:
             self.read().write.mode("overwrite").parquet(f"{self.path}/bases/batch={batch_id}")
             self.spark.range(1).select(F.lit(batch_id).alias("base")).write.mode("append").parquet(f"{self.path}/complete")
 
     def read(self) -> DataFrame:
         """The table as of the last batch: the newest complete base and all later changes."""
+        return self.merge(self.unmerged())
+
+    def unmerged(self) -> DataFrame:
+        """The stored rows that make up the table; a record may have several."""
         base = self._base()
         rows = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > base).drop("batch")
         if base >= 0:
             rows = rows.unionByName(self.spark.read.parquet(f"{self.path}/bases/batch={base}"), allowMissingColumns=True)
-        return self.merge(rows)
+        return rows
 
     def _base(self) -> int:
         try:

@@ -9,13 +9,15 @@ from collections import Counter
 
 import duckdb
 
-from ledgerloom.sources.catalog import LANDING_TABLES
+from ledgerloom.sources.catalog import LANDING_TABLES, PURCHASING_TABLES
+
+TABLES = LANDING_TABLES + PURCHASING_TABLES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in LANDING_TABLES:
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
@@ -71,7 +73,7 @@ def tie_free_copy(src: str, dst: str) -> str:
     Nulls, replays, exact copies and repeated keys stay as they are."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in LANDING_TABLES:
+    for t in TABLES:
         con.execute(
             f"""COPY (SELECT * EXCLUDE (_r, _k) FROM (
                   SELECT *, rank() OVER w AS _r,

@@ -9,7 +9,8 @@ import tempfile
 
 import pytest
 
-from ledgerloom.plans import ledger_documents, health, inventory, ledger, quality, receivables, sales, tables
+from ledgerloom.plans import (health, inventory, ledger, ledger_documents, payables, purchases, quality, receivables, sales, statements,
+                              tables)
 from ledgerloom.sources import loads
 from ledgerloom.streaming import jobs as streams
 
@@ -68,6 +69,11 @@ PAIRS = [
     (streams.stream_event_gap_monitor, tables.EVENT_SEQUENCE_GAPS_SQL),
     (ledger_documents.ledger_documents, ledger_documents.LEDGER_DOCUMENTS_SQL),
     (ledger_documents.latest_by_load_time, ledger_documents.LATEST_BY_LOAD_TIME_SQL),
+    (payables.cash_outlook, payables.CASH_OUTLOOK_SQL),
+    (purchases.purchase_analysis, purchases.PURCHASE_ANALYSIS_SQL),
+    (purchases.purchases_by_vendor, purchases.PURCHASES_BY_VENDOR_SQL),
+    (statements.financial_statements, statements.FINANCIAL_STATEMENTS_SQL),
+    (statements.gl_restatements, statements.GL_RESTATEMENTS_SQL),
 ]
 
 
@@ -85,3 +91,17 @@ def scale(request, data_root):
 def test_job_matches_sql(spark, scale, job, sql):
     root, con = scale
     assert_same(job(spark, root), con, sql)
+
+
+def test_item_purchases_match_sql(spark, scale):
+    root, con = scale
+    found = purchases.purchases_by_item(spark, root)
+    assert_same(found, con, purchases.PURCHASES_BY_ITEM_SQL, [c for c in found.columns if c != "averageUnitCost"])
+    assert found.where("quantity = 0 AND averageUnitCost IS NOT NULL").count() == 0
+    assert found.where("abs(averageUnitCost * quantity - netAmount) > abs(quantity) * 0.000001").count() == 0
+
+
+def test_duplicate_invoices_match_sql(spark, scale):
+    root, con = scale
+    found = payables.duplicate_vendor_invoices(spark, root)
+    assert_same(found, con, payables.DUPLICATE_VENDOR_INVOICES_SQL, [c for c in found.columns if c != "documentNumbers"])
