@@ -91,8 +91,8 @@ def _rule_frame(spark: SparkSession, entity_sets=None) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS rules(ruleSet, ruleEvent, ruleDocType, ruleKind)")
 
 
-def exit_candidates(events: DataFrame, entity_sets=None) -> DataFrame:
-    """Every (event, rule) pair that yields an exit, before keeping the newest."""
+def exit_candidates(events: DataFrame, entity_sets=None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Every (event, rule) pair that yields an exit, before keeping the newest; `more` event columns stay."""
     rules = F.broadcast(_rule_frame(events.sparkSession, entity_sets))
     ev = events.select(
         "bcCompanyId",
@@ -104,7 +104,7 @@ def exit_candidates(events: DataFrame, entity_sets=None) -> DataFrame:
         "documentNumber",
         "documentId",
         "sourceDocumentNumber",
-        "_loadedAt",
+        *more,
     )
     joined = ev.join(
         rules,
@@ -138,7 +138,7 @@ def exit_candidates(events: DataFrame, entity_sets=None) -> DataFrame:
         exit_ref.alias("exitRef"),
         F.col("occurredAt").alias("exitedAt"),
         "sequence",
-        "_loadedAt",
+        *more,
     )
 
 
@@ -153,7 +153,7 @@ def exits_over_time(events: DataFrame, entity_sets=None) -> DataFrame:
     """Every exit with the span in which it was the newest one known: from ``knownFrom`` until before
     ``knownUntil`` (null: still), in load time."""
     better = _newest_first().rowsBetween(Window.unboundedPreceding, -1)
-    spans = exit_candidates(events, entity_sets).select(
+    spans = exit_candidates(events, entity_sets, ("_loadedAt",)).select(
         *EXIT_COLUMNS, F.col("_loadedAt").alias("knownFrom"), F.min("_loadedAt").over(better).alias("knownUntil"))
     return spans.where(F.col("knownUntil").isNull() | (F.col("knownUntil") > F.col("knownFrom")))
 
