@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from .landing import Landing
 
 # Landing tables have a folder for each load, named by its run number; the first load of a feed has one, too.
 LOAD = "load"
+CURSOR_TYPES = {"lastModifiedDateTime": "timestamp_ntz", "sequence": "bigint"}
 
 
 def write_part(df: DataFrame, path: str, column: str, value) -> DataFrame:
@@ -129,6 +130,23 @@ def pull_since(source: DataFrame, cursor: str, keys: list[str], marks: DataFrame
     return pulled.drop(*drop)
 
 
+def maybe_past_marks(cursor: str, marks: list[Row]) -> Column:
+    """True for every row that a pull can return: past the smallest mark, or of a key without a mark.
+
+    Built from constants, so it reaches the file scan and skips what earlier pulls have read. There is one mark
+    per company, or company and environment.
+    """
+    known = F.lit(False)
+    for row in marks:
+        key = F.col("bcCompanyId") == row.bcCompanyId
+        if "_key_env" in row:
+            named = F.col("_environment").isNotNull() & (F.col("_environment") == row["_key_env"])
+            key = key & (named if row["_key_env"] else named | F.col("_environment").isNull())
+        known = known | key
+    smallest = min((row.mark for row in marks), default=None)
+    return ~known if smallest is None else ~known | (F.col(cursor) > F.lit(smallest).cast(CURSOR_TYPES[cursor]))
+
+
 def _pull(spark, root, table, cursor, keys, state_path, target):
     state_path = state_path or work_path(spark, "marks")
     target = target or work_path(spark, "pulled", table)
@@ -136,7 +154,8 @@ def _pull(spark, root, table, cursor, keys, state_path, target):
     source = Landing(spark, root).raw(table)
     old = store.marks()
     pull = store.latest_version() + 1
-    pulled = pull_since(source, cursor, keys, old)
+    unread = source if old is None else source.where(maybe_past_marks(cursor, old.collect()))
+    pulled = pull_since(unread, cursor, keys, old)
     written = write_part(pulled.withColumn("pull", F.lit(pull)), target, "pull", pull).select(*source.columns)
     keyed = written.withColumn("_key_env", env_key()) if "_key_env" in keys else written
     new = keyed.where(F.col(cursor).isNotNull()).groupBy(*keys).agg(F.max(cursor).alias("mark"))

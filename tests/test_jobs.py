@@ -47,6 +47,18 @@ def test_pull_advances_the_mark(spark, root):
     assert loads.incremental_event_pull(spark, root, state_path=state, target=target + "_events2").count() == 0
 
 
+def test_pull_filter_keeps_all_rows_past_their_mark_and_those_without_one(spark):
+    rows = [("a", None, 5), ("a", "", 6), ("a", "x", 1), ("b", "x", 3), ("b", "x", 4), ("c", None, 1), ("a", None, None)]
+    df = spark.createDataFrame(rows, "bcCompanyId string, _environment string, sequence long")
+    marks = spark.createDataFrame([("a", "", 5), ("b", "x", 3)], "bcCompanyId string, _key_env string, mark long")
+    keys = ["bcCompanyId", "_key_env"]
+    unread = df.where(loads.maybe_past_marks("sequence", marks.collect()))
+    expected = [("a", "", 6), ("a", "x", 1), ("b", "x", 4), ("c", None, 1)]
+    for source in (df, unread):
+        assert sorted(map(repr, map(tuple, loads.pull_since(source, "sequence", keys, marks).collect()))) == sorted(map(repr, expected))
+    assert ("b", "x", 3) not in [tuple(r) for r in unread.collect()]
+
+
 def test_first_load_is_monotone_in_start_date(spark, root):
     early = loads.bounded_first_load(spark, root, start="2024-06-01")
     late = loads.bounded_first_load(spark, root, start="2025-06-01")
