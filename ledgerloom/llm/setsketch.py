@@ -11,18 +11,22 @@ a probability close to their similarity. So:
    buckets with others, as edited copies of one text are nearest to the original;
 3. the similarity of such a pair is first estimated by maximum likelihood from
    how many registers are equal, larger and smaller; pairs that are surely
-   unlike go, and the others make families of sets;
-4. the rest is confirmed on the full sets, read again from the texts;
-5. where a family is not linked completely, the sets outside its largest
+   unlike go;
+4. sets that are unlike the hub of a bucket are compared in the same way with all
+   others in it, in blocks of bounded size, as texts made of common passages share
+   buckets with many unlike ones. All pairs left make families of sets;
+5. these pairs are confirmed on the full sets, read again from the texts;
+6. where a family is not linked completely, the sets outside its largest
    component are compared with all sets of the family through an index of their
    shingles, in blocks of bounded size.
 
-So no bucket is ever cut off, and a large group of like texts costs one pair per text.
+So no bucket is ever cut off, each pair in it is compared or in one family, and a
+large group of like texts costs one pair per text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +46,8 @@ SLICE_BYTES = 1 << 20
 MARGIN = 5.0
 MEMBERS_PER_SLICE = 512
 BLOCK_SHINGLES = 1 << 20
+BLOCK_SETS = 512
+ASKERS_AT_ONCE = 16
 _rng = np.random.default_rng(7)
 FLIPS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 FACTORS = _rng.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -85,8 +91,10 @@ def _link(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     members = staged(keys.join(shared, "bucket"), "buckets")
     neighbours = members.groupBy("set_id").agg(F.sum("sets").alias("neighbours"))
     hubs = members.join(neighbours, "set_id").groupBy("bucket").agg(F.max_by("set_id", F.struct("neighbours", -F.col("set_id"))).alias("hub"))
-    pairs = members.join(hubs, "bucket").where("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    likely = staged(_likely(pairs, sets, percent / 100), "likely-pairs")
+    others = staged(members.join(hubs, "bucket").where("set_id != hub"), "hubs")
+    pairs = others.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    near_hubs = staged(_likely(pairs, sets, percent / 100), "near-hubs")
+    likely = staged(near_hubs.unionAll(_likely_in_buckets(others, near_hubs, sets, percent / 100)), "likely-pairs")
     links = staged(_confirmed(likely, texts, size, percent), "links")
     families = min_labels(likely.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("component", "family")
     first = min_labels(links)
@@ -95,6 +103,35 @@ def _link(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     return min_labels(first.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionAll(more))
 
 
+def _likely_in_buckets(others: DataFrame, near_hubs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs (a, b) of each set that is unlike its bucket's hub with the others there; `others` holds all sets but the hubs."""
+    near = near_hubs.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), F.lit(True).alias("near"))
+    parts = others.where("sets > 2").join(near, ["hub", "set_id"], "left").select(
+        "bucket", "set_id", F.when(F.col("near"), F.col("hub")).otherwise(F.col("set_id")).alias("component"), F.col("near").isNull().alias("asks"))
+    blocks = lambda n: F.ceil(n / BLOCK_SETS).cast("int")
+    open_buckets = parts.groupBy("bucket").agg(blocks(F.count_if("asks")).alias("askers"), blocks(F.count("*")).alias("blocks")).where("askers > 0")
+    return (
+        _roles(parts.join(open_buckets, "bucket"), "bucket", "component")
+        .withColumn("asker", F.explode("asker")).withColumn("block", F.explode("block"))
+        .join(sets.select("set_id", "n", "registers"), "set_id").withColumnRenamed("set_id", "id")
+        .repartition("bucket", "asker", "block").sortWithinPartitions("bucket", "asker", "block")
+        .mapInArrow(lambda b: _link_block(b, ("bucket", "asker", "block"), ("component", "n", "registers"), lambda rows: _linked_sketches(rows, threshold)),
+                    "src long, dst long")
+        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    )
+
+
+def _roles(members: DataFrame, *keys: str) -> DataFrame:
+    """Deal the members of groups to blocks: (set_id, keys, asks, asker, block), the last two as arrays.
+
+    Each set is looked up in one block for every block of askers, and asks in every block if `asks` is true.
+    """
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    own = lambda count: F.array(F.pmod(F.xxhash64("set_id"), F.col(count)).cast("int"))
+    return members.select("set_id", *keys, F.lit(False).alias("asks"), every("askers").alias("asker"), own("blocks").alias("block")).unionAll(
+        members.where("asks").select("set_id", *keys, "asks", own("askers").alias("asker"), every("blocks").alias("block")))
+
+
 def _confirmed_in_families(linked: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (src, dst) between different components of one family; rows of `linked` are (family, set_id, component)."""
     parts = linked.join(sets.select("set_id", "n"), "set_id")
@@ -105,13 +142,8 @@ def _confirmed_in_families(linked: DataFrame, sets: DataFrame, texts: DataFrame,
     blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
     dealt = parts.join(open_families, "family").select(
         "set_id", "family", "component", (F.col("component") != F.col("largest")).alias("asks"),
-        blocks(F.col("n_all") - F.col("n_largest")).alias("askers"), blocks(F.col("n_all")).alias("blocks"), F.xxhash64("set_id").alias("hash"))
-    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
-    own = lambda count: F.array(F.pmod("hash", F.col(count)).cast("int"))
-    # Each set is looked up in one block for every block of askers, and asks in every block if it lies outside the largest component.
-    roles = dealt.select("set_id", "family", "component", F.lit(False).alias("asks"), every("askers").alias("asker"), own("blocks").alias("block")).unionAll(
-        dealt.where("asks").select("set_id", "family", "component", "asks", own("askers").alias("asker"), every("blocks").alias("block")))
-    needed = staged(roles.groupBy("set_id").agg(F.collect_list(F.struct("family", "component", "asks", "asker", "block")).alias("groups")), "needed-sets")
+        blocks(F.col("n_all") - F.col("n_largest")).alias("askers"), blocks(F.col("n_all")).alias("blocks"))
+    needed = staged(_roles(dealt, "family", "component").groupBy("set_id").agg(F.collect_list(F.struct("family", "component", "asks", "asker", "block")).alias("groups")), "needed-sets")
     group = "struct<family:long,component:long,asks:boolean,asker:array<int>,block:array<int>>"
     return (
         texts.join(needed.withColumnRenamed("set_id", "id"), "id")
@@ -119,26 +151,52 @@ def _confirmed_in_families(linked: DataFrame, sets: DataFrame, texts: DataFrame,
         .select("id", "shingles", F.explode("groups").alias("group")).select("id", "shingles", "group.*")
         .withColumn("asker", F.explode("asker")).withColumn("block", F.explode("block"))
         .repartition("family", "asker", "block").sortWithinPartitions("family", "asker", "block")
-        .mapInArrow(lambda b: _link_block(b, percent), "src long, dst long")
+        .mapInArrow(lambda b: _link_block(b, ("family", "asker", "block"), ("component", "shingles"), lambda rows: _linked(rows, percent)), "src long, dst long")
     )
 
 
-def _link_block(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between the askers and the other sets of each (family, asker, block); rows come sorted by these."""
+def _link_block(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...], columns: tuple[str, ...], linked: Callable[[list[tuple]], list[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+    """Links that `linked` finds among the rows (asks, id, columns) of each block; rows come sorted by the block's keys."""
     now, rows = None, []
     for batch in batches:
-        columns = [batch.column(x).to_pylist() for x in ("family", "asker", "block", "asks", "id", "component", "shingles")]
-        for *key, asks, i, component, data in zip(*columns):
+        for key, row in zip(*(zip(*(batch.column(x).to_pylist() for x in names)) for names in (keys, ("asks", "id", *columns)))):
             if key != now and rows:
-                yield _links(_linked(rows, percent))
+                yield _links(linked(rows))
                 rows = []
             now = key
-            rows.append((asks, i, component, np.frombuffer(data, np.uint64)))
-    yield _links(_linked(rows, percent))
+            rows.append(row)
+    if rows:
+        yield _links(linked(rows))
+
+
+def _linked_sketches(rows: list[tuple[bool, int, int, int, bytes]], threshold: float) -> list[tuple[int, int]]:
+    """Enough likely pairs of askers and others to join all components that any likely pair joins."""
+    asks, ids, component, n = (np.array(x) for x in list(zip(*rows))[:4])
+    registers = np.frombuffer(b"".join(row[4] for row in rows), "<u2").reshape(-1, REGISTERS)
+    askers, found = np.flatnonzero(asks), np.flatnonzero(~asks)
+    # With fewer equal registers, no sets of sizes that can be alike reach the least estimate.
+    fewest = int(REGISTERS * _least_estimate(threshold) * threshold) - 1
+    theirs, links = registers[found], []
+    for at in range(0, len(askers), ASKERS_AT_ONCE):
+        some = askers[at:at + ASKERS_AT_ONCE]
+        equal = (registers[some][:, None] == theirs).view(np.uint8).sum(axis=2, dtype=np.uint8)
+        a, b = np.nonzero((equal >= fewest) & (component[some][:, None] != component[found]))
+        a, b = some[a], found[b]
+        sized = np.minimum(n[a], n[b]) >= threshold * np.maximum(n[a], n[b]) - 1e-6 * n[a]
+        a, b = a[sized], b[sized]
+        if not len(a):
+            continue
+        likely = _estimates(registers[a], registers[b], n[a], n[b]) >= _least_estimate(threshold)
+        for x, y in zip(a[likely].tolist(), b[likely].tolist()):
+            if component[x] != component[y]:
+                component[component == component[y]] = component[x]
+                links.append((int(ids[x]), int(ids[y])))
+    return links
 
 
-def _linked(rows: list[tuple[bool, int, int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
+def _linked(rows: list[tuple[bool, int, int, bytes]], percent: int) -> list[tuple[int, int]]:
     """Enough links to join all components that any link joins."""
+    rows = [(*row, np.frombuffer(data, np.uint64)) for *row, data in rows]
     found = [row for row in rows if not row[0]]
     if not found:
         return []
@@ -236,15 +294,22 @@ def estimate(larger: np.ndarray, smaller: np.ndarray, n_a: np.ndarray, n_b: np.n
     return (low + high) / 2
 
 
+def _estimates(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    return estimate((a > b).sum(axis=1), (a < b).sum(axis=1), n_a, n_b)
+
+
+def _least_estimate(threshold: float) -> float:
+    return threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose estimated similarity does not rule them out."""
-    least = threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
     of = lambda side: sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(f"registers_{x}").to_pylist()), "<u2").reshape(-1, REGISTERS) for x in "ab")
-            likely = estimate((a > b).sum(axis=1), (a < b).sum(axis=1), batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()) >= least
+            likely = _estimates(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()) >= _least_estimate(threshold)
             yield batch.select(["a", "b"]).filter(pa.array(likely))
 
     # Sets of too different sizes can't be alike.

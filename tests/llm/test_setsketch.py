@@ -69,6 +69,25 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(df, 3, 85).collect()} == plain(docs, 3, 85)
 
 
+def test_near_copies_among_texts_of_common_passages(spark, monkeypatch):
+    # Shorter bands fill the buckets of a small table with as many unlike texts as those of a large one.
+    monkeypatch.setattr("ledgerloom.llm.setsketch.ROWS", 2)
+    monkeypatch.setattr("ledgerloom.llm.setsketch.BLOCK_SETS", 16)
+    rng = random.Random(16)
+    passages = [[f"{p}.{k}" for k in range(12)] for p in range(40)]
+    docs = []
+    for k in range(300):
+        own = [word for p in sorted(rng.sample(range(40), 16)) for word in passages[p]]
+        docs.append((len(docs), " ".join(own)))
+        if k % 3 == 0:
+            at = rng.randrange(len(own) - 5)
+            docs.append((len(docs), " ".join([*own[:at], *(f"{k}:{i}" for i in range(5)), *own[at + 5:]])))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    expected = plain(docs, 3, 85)
+    assert sum(not kept for *_, kept in expected.values()) == 100
+    assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(df, 3, 85).collect()} == expected
+
+
 def test_sketches_merge_and_estimate_similarity():
     rng = np.random.default_rng(13)
     for shared, own_a, own_b in ((900, 50, 50), (500, 250, 250), (800, 0, 400), (0, 500, 500)):
