@@ -1,8 +1,9 @@
-"""Token ids of a byte-level BPE vocabulary, from its rank file."""
+"""Token ids of a byte-level BPE vocabulary, from its rank file and the added tokens of its tokenizer file."""
 
 from __future__ import annotations
 
 import base64
+import json
 from functools import cache
 
 import tiktoken
@@ -18,8 +19,14 @@ def shared_bytes(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def added_tokens(path: str) -> tuple[tuple[str, int], ...]:
+    """The tokens, with their ids, that a tokenizer file (JSON) adds to its vocabulary. Texts are cut around them first."""
+    with open(path, encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+
+
 @cache
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Lines of a base64 token and its id make the encoding; special tokens count as ordinary text."""
+def encoder(ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """Lines of a base64 token and its id make the encoding, with the added tokens as its special ones."""
     table = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=dict(added))

@@ -51,6 +51,8 @@ def test_documents_come_back_from_their_pieces(spark):
     rng = random.Random(8)
     docs = [(i, " ".join(rng.choice(["token", "é!", "12", "\n\n", "x" * 9]) for _ in range(rng.randint(0, 200)))) for i in range(150)]
     docs += [(500, None), (501, ""), (502, "long text " * 4000), (None, "no id")]
+    # Made up for the test: texts that hold the vocabulary's added token.
+    docs += [(503, "one<|endoftext|>two <|endoftext|> \n<|endoftext|>"), (504, "<|endoftext|><|endoftext|>"), (505, "<|endoftext |>")]
     schema = "doc_id long, text string, sequence_id int, length string"
     df = spark.createDataFrame([(*x, 1, "x") for x in docs], schema).repartition(3)
     rows = pack_documents(df, size=64).collect()
