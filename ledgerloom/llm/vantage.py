@@ -6,7 +6,8 @@ triangle inequality holds. A tree node splits its vectors at the median distance
 from a vantage point. A search enters the side its query lies on first, and the
 other side only if the ball around the query that holds the best found so far
 reaches over the border. `relax` shrinks that ball: 1 is exact search, and
-larger values skip more sides at some loss of recall.
+larger values skip more sides at some loss of recall. That loss is large where
+lengths differ, as the added coordinate then moves all queries far from the borders.
 
 Shards have a bounded size, so each tree fits its task. Queries go to every
 shard in blocks, and the best of all shards are merged.
@@ -28,7 +29,7 @@ LEAF_ROWS = 128
 QUERY_BLOCK = 2_000
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, relax: float = 4.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, relax: float = 1.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The `count` rows of `vectors` with the largest inner product for each row of `queries`, except the query's own id.
 
     Returns (query_id, rank, <id>, score), nearest first, ties by the smaller

@@ -19,10 +19,10 @@ def plain(rows, asked, count):
     return out
 
 
-def run(spark, rows, asked, count, relax):
+def run(spark, rows, asked, count, **relax):
     df = spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v], 0, "x") for i, v in rows], SCHEMA).repartition(3)
     out = {}
-    for r in sorted(nearest(df, df.where(df.vec_id.isin(asked)), count, relax).collect(), key=lambda r: (r.query_id, r.rank)):
+    for r in sorted(nearest(df, df.where(df.vec_id.isin(asked)), count, **relax).collect(), key=lambda r: (r.query_id, r.rank)):
         out.setdefault(r.query_id, []).append((r.vec_id, round(r.score, 9)))
         assert r.rank == len(out[r.query_id])
     return out
@@ -36,12 +36,22 @@ def test_exact_search_equals_comparison_with_all(spark, monkeypatch):
     rows += [(i, rows[3][1]) for i in range(1000, 1300)]
     asked = [*range(0, 1000, 50), 3, 1100]
     expected = plain(rows, set(asked), 20)
-    assert run(spark, rows, asked, 20, 1.0) == expected
-    close = run(spark, rows, asked, 20, 1.5)
+    assert run(spark, rows, asked, 20, relax=1.0) == expected
+    close = run(spark, rows, asked, 20, relax=1.5)
     assert np.mean([len(set(close[i]) & set(expected[i])) / 20 for i in expected]) >= 0.9
 
 
+def test_default_search_finds_neighbours_among_mixed_lengths(spark):
+    rng = np.random.default_rng(17)
+    directions = rng.normal(size=(2000, 64))
+    directions /= np.linalg.norm(directions, axis=1)[:, None]
+    rows = [(i, v * (2 if i == 7 else 1)) for i, v in enumerate(directions)]
+    asked = list(range(0, 2000, 50))
+    expected, found = plain(rows, set(asked), 20), run(spark, rows, asked, 20)
+    assert np.mean([len({k for k, _ in found[i]} & {k for k, _ in expected[i]}) / 20 for i in expected]) >= 0.9
+
+
 def test_few_rows_and_unusable_vectors(spark):
     rows = [(1, [1, 0]), (2, [0.5, 1]), (3, [0, 0]), (4, None), (5, [1, None]), (6, [float("nan"), 1]), (7, [float("inf"), 1]), (8, [1, 2, 3]), (None, [1, 1]), (9, [-1, 0])]
-    assert run(spark, rows, [1, 3, 4, 5, 6, 7, 8], 20, 1.0) == {1: [(2, 0.5), (9, -1.0)]}
-    assert run(spark, [], [1], 20, 1.0) == {}
+    assert run(spark, rows, [1, 3, 4, 5, 6, 7, 8], 20, relax=1.0) == {1: [(2, 0.5), (9, -1.0)]}
+    assert run(spark, [], [1], 20, relax=1.0) == {}
