@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_dedup, lines, mixing, packing, passages, quality, setsketch, vantage, warc
+from ledgerloom.llm import codebooks, exact_dedup, harmonic, lines, mixing, packing, passages, quality, setsketch, vantage, warc
 from ledgerloom.llm import token_counts as counting
 from ledgerloom.llm.tables import read_table, scratch_path
 
@@ -76,3 +78,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors, among all, of every vector whose id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
     return vantage.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def padless_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens that need no padding."""
+    return harmonic.pack_harmonic(read_table(spark, folder, "documents"), size=4096, end_id=2)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, its squared error, the error of all vectors with its label, and a digest of the codebooks."""
+    found = codebooks.compress_vectors(read_table(spark, folder, "embeddings"), positions=4, entries=256, rounds=4, scale=1024)
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = found.codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))

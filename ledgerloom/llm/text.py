@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -46,6 +47,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), bounds
 
 
+def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of a text column, each word's place among them, and each row's first word (one more entry than rows)."""
+    lists = pc.ascii_split_whitespace(column.fill_null(""))
+    words, bounds = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
+    # White space at either end of a text leaves an empty string there.
+    solid = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    first = np.concatenate([[0], np.cumsum(solid)])[bounds - bounds[0]]
+    encoded = words.filter(pa.array(solid)).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), first
+
+
 @cache
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE^i and BASE^-i modulo 2^64 for i < size."""
