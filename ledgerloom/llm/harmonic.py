@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ from ledgerloom.llm.text import row_slices, split_words
 from ledgerloom.llm.tokens import shared_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
+WORD_END = "</w>"
+JOINED_WORDS = 1000
 # Sequence numbers of one task follow each other; tasks are this far apart.
 TASK_SEQUENCES = 1 << 40
 
@@ -57,27 +60,73 @@ def pack_harmonic(docs: DataFrame, size: int = 4096, end_id: int = 2, tokenizer_
     return staged(placed, "harmonic").withColumnRenamed("id", id_col)
 
 
+class WordIds:
+    """The ids of words. Those seen before, up to `limit` different ones, are not tokenised again."""
+
+    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+        self.tokenizer = tokenizer
+        self.limit = limit
+        self.last = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.last[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.starts = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The place of each word: its ids are `ids` from `starts[place]` to `starts[place + 1]`."""
+        if len(self.places) > self.limit:
+            self.forget()
+        new = [word for word in words if word not in self.places]
+        new.sort(key=str.isalpha, reverse=True)
+        letters = sum(map(str.isalpha, new))
+        groups = [new[at:min(at + JOINED_WORDS, letters)] for at in range(0, letters, JOINED_WORDS)]
+        found = [self._joined(group) for group in groups]
+        found += [self._separate(new[at:at + JOINED_WORDS]) for at in range(letters, len(new), JOINED_WORDS)]
+        sizes, ids = zip(*found) if found else ([], [])
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        if new:
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+            self.ids = np.concatenate([self.ids, *ids])
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes and ids of words of letters. Each has one last piece as a rule, so they can be tokenised as one text, in half the time."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.last[ids])
+        # A few letters turn into a letter and a mark, which is a word of its own.
+        return (np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._separate(words)
+
+    def _separate(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([len(ids) for ids in encoded]), np.fromiter(chain.from_iterable(encoded), "<u4")
+
+
 @cache
-def _tokenizer(file: bytes) -> Tokenizer:
-    return Tokenizer.from_buffer(file)
+def _word_ids(file: bytes) -> WordIds:
+    return WordIds(Tokenizer.from_buffer(file))
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, known: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by `end_id`, and where each text begins (one more entry than texts).
 
     The vocabulary drops white space and no piece crosses it, so each different
     word is tokenised once and its ids are copied to wherever it stands.
     """
-    words, codes, first = split_words(texts)
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    known = np.fromiter(chain.from_iterable(encoded), "<u4", int(sizes.sum()))
-    counts = sizes[codes]
+    # After these letters, these signs begin a word of their own anyway. Apart from them, there are fewer different words.
+    words, codes, first = split_words(pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])", r"\1 \2"))
+    places = known.find(words.to_pylist())[codes]
+    starts = known.starts[places]
+    counts = known.starts[places + 1] - starts
     ends = np.concatenate([[0], np.cumsum(counts)])
-    copied = known[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], counts) + np.arange(ends[-1])]
+    copied = known.ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
     bounds = ends[first] + np.arange(len(first))
     ids = np.full(bounds[-1], end_id, "<u4")
-    ids[np.arange(len(copied)) + np.repeat(np.arange(len(texts)), np.diff(ends[first]))] = copied
+    inner = np.ones(len(ids), bool)
+    inner[bounds[1:] - 1] = False
+    ids[inner] = copied
     return ids, bounds
 
 
@@ -86,7 +135,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], file: bytes, size: int, end_id: i
     for batch in batches:
         row = 0
         for texts in row_slices(batch.column("text"), SLICE_BYTES):
-            ids, bounds = token_ids(texts, _tokenizer(file), end_id)
+            ids, bounds = token_ids(texts, _word_ids(file), end_id)
             tokens = np.diff(bounds)
             whole = tokens // size
             rows = [np.repeat(np.arange(len(texts)), whole)]
