@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import quoted
+from ledgerloom.llm.tables import with_unique_ids
+
 TABLE_BYTES = 32 << 20
 FANOUT = 16
 FLUSH_BYTES = 8 << 20
@@ -47,9 +50,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without later copies, all columns kept. Ids should be unique."""
-    dropped = find_copies(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped_id"]), "left_anti")
+    """One row of each group of copies, that with the smallest id, all columns kept. Rows are judged one by one, also where ids repeat."""
+    rows, key = with_unique_ids(docs, id_col, text_col)
+    dropped = find_copies(rows, key, text_col).where("not kept").select(F.col(key).alias("_dropped_id"))
+    return rows.join(dropped, rows[key].eqNullSafe(dropped["_dropped_id"]), "left_anti").select(*(rows[quoted(c)] for c in docs.columns))
 
 
 def normalised(text: str | None) -> bytes:

@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     weights). `budget` is the mix's size in words; without it, the mix is as
     large as it takes to hold every document at least once. A null source is a
     source of its own. Rows repeated under one id are taken together. An empty
-    table gives an empty mix. `docs` must not have columns named pass or position.
+    table gives an empty mix. Columns of `docs` named pass or position are replaced.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("-"))
     key = F.xxhash64(F.lit(seed), F.col(id_col))
@@ -84,10 +84,11 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     budgets = _budgets(shares, exponent, budget)
     plan = staged(_schedule(measured, blocks, budgets, seed), "mixing-plan")
     # The plan has BLOCKS rows a source and pass; Spark broadcasts it if it is small.
-    # One name for each joined column that `docs` can't have.
-    keyed = docs.select("*", source.alias("_mix_source"), key.alias("_mix_key"), block.alias("_mix_block"))
-    taken = (F.col("_mix_source") == F.col("_source")) & (F.col("_mix_block") == F.col("_block")) & (F.col("_mix_key") <= F.col("_until"))
-    return keyed.join(plan, taken).select(*(keyed[c] for c in docs.columns), plan["pass"], plan["position"])
+    # The document's own columns travel inside one, where their names can't clash.
+    keyed = docs.select(F.struct("*").alias("_doc"), source.alias("_own_source"), key.alias("_own_key"), block.alias("_own_block"))
+    taken = (F.col("_own_source") == F.col("_source")) & (F.col("_own_block") == F.col("_block")) & (F.col("_own_key") <= F.col("_until"))
+    own = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("pass", "position")]
+    return keyed.join(plan, taken).select(*own, "pass", "position")
 
 
 def _budgets(shares: DataFrame, exponent: float, budget: int | None) -> DataFrame:

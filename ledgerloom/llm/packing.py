@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import staged
-from ledgerloom.llm.tokens import added_tokens, encoder, shared_bytes
+from ledgerloom.llm.tokens import encoder, shared_bytes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,10 +43,10 @@ def pack_documents(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer
     """
     spark = docs.sparkSession
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    ranks, added = shared_bytes(spark, os.path.join(folder, RANK_FILE)), added_tokens(os.path.join(folder, TOKENIZER_FILE))
+    ranks, tokenizer = (shared_bytes(spark, os.path.join(folder, name)) for name in (RANK_FILE, TOKENIZER_FILE))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    pieces = staged(texts.mapInArrow(lambda batches: _pieces(batches, ranks.value, added, size, end_id), schema), "pieces")
+    pieces = staged(texts.mapInArrow(lambda batches: _pieces(batches, ranks.value, tokenizer.value, size, end_id), schema), "pieces")
     return place_pieces(pieces, size).withColumnRenamed("id", id_col)
 
 
@@ -69,12 +69,12 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     ).select(*pieces.columns, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, added: tuple[tuple[str, int], ...], size: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoding = encoder(ranks, added)
+def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, tokenizer: bytes, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    encode = encoder(ranks, tokenizer)
     for batch in batches:
         at, out = [], []
         for row, text in enumerate(batch.column("text")):
-            ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+            ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
             start = 0
             for piece, stop in enumerate(range((len(ids) - 1) % size + 1, len(ids) + 1, size)):
                 at.append(row)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import with_unique_ids
 from ledgerloom.llm.text import BASE, find_words, powers, row_slices, shingle_hashes
 
 SLICE_BYTES = 8 << 20
@@ -35,11 +36,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     words kept, joined by one space. Windows are judged on the input, not on
     what is left of it. Null text counts as empty. A document of fewer than
     `window` words has no window and keeps all its words. A row without an id
-    neither removes nor loses words; rows repeated under one id are treated alike.
+    neither removes nor loses words. Rows repeated under one id are documents of
+    their own: of two with the same passage, one keeps it.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows, key = with_unique_ids(docs, id_col, text_col)
+    texts = rows.select(F.col(key).cast("long").alias("id"), F.col(id_col).cast("long").alias("shown"), F.col(text_col).alias("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = texts.where("id is not null").mapInArrow(
+    packed = texts.where("shown is not null").select("id", "text").mapInArrow(
         lambda batches: _pack(batches, window, partitions * BUCKETS_PER_PARTITION), "bucket int, n_heads int, heads binary, size int, strings binary")
     spans = (
         packed.repartition(partitions, "bucket").sortWithinPartitions("bucket")
@@ -188,6 +191,6 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(totals[-1] - len(words))
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(at, len(texts)), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+                [batch.column("shown").slice(at, len(texts)), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["id", "n_words", "n_removed", "text"])
             at += len(texts)

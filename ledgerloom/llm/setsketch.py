@@ -33,7 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import staged
+from ledgerloom.functions.columns import quoted
+from ledgerloom.llm.tables import staged, with_unique_ids
 from ledgerloom.llm.text import find_words, mix, row_slices, shingle_hashes
 from ledgerloom.operators.components import min_labels
 
@@ -77,9 +78,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stand for their group of near duplicates, all columns kept. Ids should be unique."""
-    dropped = near_duplicates(docs, size, percent, id_col, text_col).where("not kept").select(F.col(id_col).alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    """The documents that stand for their group of near duplicates, all columns kept.
+
+    Rows are judged one by one, also where ids repeat. Rows without an id are kept.
+    """
+    rows, key = with_unique_ids(docs, id_col, text_col)
+    rows = rows.withColumn(key, F.when(F.col(id_col).isNotNull(), F.col(key)))
+    dropped = near_duplicates(rows, size, percent, key, text_col).where("not kept").select(F.col(key).alias("_dropped_id"))
+    return rows.join(dropped, rows[key] == dropped["_dropped_id"], "left_anti").select(*(rows[quoted(c)] for c in docs.columns))
 
 
 def _link(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:

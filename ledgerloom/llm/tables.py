@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.session import ensure_checkpoint_dir
 
@@ -30,3 +31,18 @@ def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_unique_ids(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """The rows, and the name of a column that tells them apart: the ids themselves unless some repeat.
+
+    Otherwise rows are numbered in the order of their ids, missing ones last,
+    so that a decision for the smallest id still falls on it.
+    """
+    if docs.groupBy(id_col).count().where("count > 1").isEmpty():
+        return docs, id_col
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    in_order = docs.orderBy(F.col(id_col).asc_nulls_last(), F.xxhash64(text_col))
+    return staged(in_order.withColumn(name, F.monotonically_increasing_id()), "numbered"), name

@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -27,19 +28,21 @@ WORD_END = "</w>"
 # A letter run, one digit or a run of other signs makes a word, and so do English verb endings.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 CACHED_WORDS = 200_000
-END = "\n"
+# The end of a word. Bytes are written as the signs up to U+00FF, so none of them is taken for it.
+END = "\u0100"
 
 
 class PieceAutomaton:
     """Counts the greedy longest-match pieces of words.
 
-    `pieces` may stand anywhere in a word; a piece that only ends words ends in END.
+    `pieces` may stand anywhere in a word; a piece that only ends words ends in
+    END. Where another piece ends a word, the END left over is not counted.
     """
 
     def __init__(self, pieces: Iterable[str]):
         self.next: list[dict[str, int]] = [{}]
         whole = [False]
-        for piece in pieces:
+        for piece in chain([END], pieces):
             node = 0
             for sign in piece:
                 if sign not in self.next[node]:
@@ -57,7 +60,7 @@ class PieceAutomaton:
                 for sign, node in self.next[parent].items():
                     deeper.append(node)
                     if whole[node]:
-                        self.fail[node], self.split_off[node] = 0, 1
+                        self.fail[node], self.split_off[node] = 0, int(parent != 0 or sign != END)
                         continue
                     at, count = self.fail[parent], self.split_off[parent]
                     while at >= 0 and sign not in self.next[at]:

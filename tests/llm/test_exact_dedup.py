@@ -42,3 +42,11 @@ def test_missing_ids_clashing_columns_and_no_rows(spark):
     found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in find_copies(df).collect()}
     assert found == {(None, 7, 2, False), (7, 7, 2, True), (None, None, 1, True), (8, 8, 2, True), (9, 8, 2, False)}
     assert find_copies(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_rows_are_judged_one_by_one_where_ids_repeat(spark):
+    docs = [(1, "x"), (2, "x"), (2, "only here"), (3, "y"), (3, "y"), (None, "x"), (None, "unnamed")]
+    df = spark.createDataFrame([(*d, "extra") for d in docs], "doc_id long, text string, _row string").repartition(3)
+    found = keep_first_copies(df)
+    assert found.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == [(0, "unnamed"), (1, "x"), (2, "only here"), (3, "y")]

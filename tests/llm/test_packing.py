@@ -53,6 +53,7 @@ def test_documents_come_back_from_their_pieces(spark):
     docs += [(500, None), (501, ""), (502, "long text " * 4000), (None, "no id")]
     # Made up for the test: texts that hold the vocabulary's added token.
     docs += [(503, "one<|endoftext|>two <|endoftext|> \n<|endoftext|>"), (504, "<|endoftext|><|endoftext|>"), (505, "<|endoftext |>")]
+    docs += [(506, "a" + " " * 2_000_000 + "b"), (507, "\n \t" * 60_000 + "<|endoftext|>")]
     schema = "doc_id long, text string, sequence_id int, length string"
     df = spark.createDataFrame([(*x, 1, "x") for x in docs], schema).repartition(3)
     rows = pack_documents(df, size=64).collect()

@@ -58,3 +58,11 @@ def test_columns_named_like_its_own(spark):
     text = " ".join(map(str, range(30)))
     df = spark.createDataFrame([(1, text, 5, "x"), (2, text + " end", 6, "y")], "doc_id long, text string, id int, spans string")
     assert {r.doc_id: r.text for r in remove_repeated_passages(df).collect()} == {1: text, 2: "end"}
+
+
+def test_rows_with_one_id_are_documents_of_their_own(spark):
+    text, other = " ".join(map(str, range(30))), " ".join(f"w{i}" for i in range(5))
+    docs = [(1, text), (2, text), (2, other), (2, f"{other} {text}"), (None, text), (None, other)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    found = sorted(((r.doc_id or 0, r.text) for r in remove_repeated_passages(df, 13).collect()))
+    assert found == sorted([(1, text), (2, ""), (2, other), (2, other), (0, text), (0, other)])
