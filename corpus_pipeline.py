@@ -8,6 +8,7 @@ it back for the next one, so a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import exact_dedup, mixing, packing, quality, setsketch
 from ledgerloom.llm.queries import learnable_labels
@@ -31,7 +32,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, and keep every document at least once."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(*docs.columns)
+    # Packed into one column, a document's own columns can have any name.
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+    return mixing.mix_sources(whole, max_repeats=2.0).select("document.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
