@@ -101,3 +101,9 @@ def current_state_sql(table: str, with_state: bool = True, order_by_source_clock
     row_number() OVER (PARTITION BY coalesce(t._environment, ''), lower(t.id)
                        ORDER BY {order}) AS _rn
   FROM {table} t) WHERE _rn = 1"""
+
+
+def first_by_id(rows: DataFrame, keys: list[Column], columns: list[str]) -> DataFrame:
+    """One row per key: of several records that share it, the one with the smallest id, then environment."""
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct(norm_id("id"), env_key())).alias("_first")).select(
+        *[F.col(c) for c in rows.select(*keys).columns], "_first.*")
