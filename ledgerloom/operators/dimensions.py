@@ -73,7 +73,9 @@ def with_dimensions(facts: DataFrame, pivot: DataFrame, columns: list[str] | Non
         F.col("dimensionSetId").alias("_pSet"), F.col("bcCompanyId").alias("_pCo"), *wanted
     )
     has_set = facts[set_column].isNotNull() & (facts[set_column] != F.lit(0))
-    spread = F.pmod(F.xxhash64("id"), F.lit(UNSET_SPREAD)) if "id" in facts.columns else F.lit(0)
+    # Sums without ids are few; their accounts spread them.
+    spread_by = [c for c in ("id", "accountNumber") if c in facts.columns][:1]
+    spread = F.pmod(F.xxhash64(*spread_by), F.lit(UNSET_SPREAD)) if spread_by else F.lit(0)
     keyed = facts.withColumn("_fSet", F.when(has_set, facts[set_column]).otherwise(-1 - spread))
     cond = (
         (keyed._fSet == right._pSet)

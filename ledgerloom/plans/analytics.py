@@ -96,7 +96,7 @@ def _invoice_features(lake: Landing) -> DataFrame:
 
 def fit_payment_delay(train: DataFrame) -> dict:
     """Fit: global median plus additive shrunk effects per feature value (all Spark aggregates)."""
-    median = train.agg(F.percentile_approx("label", 0.5, 10000).alias("m")).first()["m"]
+    median = train.agg(F.percentile_approx("label", 0.5, 10000).alias("m")).first()["m"] or 0.0
     effects = {}
     residual = train.withColumn("_res", F.col("label") - F.lit(float(median)))
     for feat in MODEL_FEATURES:
@@ -121,45 +121,36 @@ def predict_payment_delay(model: dict, rows: DataFrame) -> DataFrame:
     )
 
 
-def payment_delay_training(lake: Landing) -> DataFrame:
-    feats = _invoice_features(lake)
-    return feats.where(~F.col("open") & F.col("closedAtDate").isNotNull()).withColumn(
-        "label", days_between("postingDate", "closedAtDate").cast("double")
-    ).where(F.col("label").isNotNull())
+def settled(invoices: DataFrame) -> DataFrame:
+    """Settled invoices with the days that they took to be paid."""
+    return invoices.where(~F.col("open")).withColumn("label", days_between("postingDate", "closedAtDate").cast("double")).where("label is not null")
 
 
-def payment_delay_holdout(lake: Landing, seed: int = 7) -> dict:
-    """Mean absolute error on a random 20% holdout, against predicting the training median."""
-    train_all = payment_delay_training(lake)
-    train, test = train_all.randomSplit([0.8, 0.2], seed)
-    model = fit_payment_delay(train)
-    scored = predict_payment_delay(model, test)
-    row = scored.agg(
+def payment_delay_holdout(training: DataFrame) -> DataFrame:
+    """Mean absolute error on a fifth of the invoices, held out by a hash of their id, against predicting the training median."""
+    held_out = F.crc32("id") % 5 == 0
+    model = fit_payment_delay(training.where(~held_out))
+    scored = predict_payment_delay(model, training.where(held_out))
+    return scored.agg(
         F.avg(F.abs(F.col("label") - F.col("predictedDaysToPay"))).alias("mae"),
-        F.avg(F.abs(F.col("label") - F.lit(model["median"]))).alias("baseline"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    return {"mae": row["mae"], "baselineMae": row["baseline"], "holdoutRows": row["n"]}
+        F.avg(F.abs(F.col("label") - F.lit(model["median"]))).alias("baselineMae"),
+        F.count(F.lit(1)).alias("holdoutRows"),
+    )
 
 
 def payment_delay_model(spark, root: str, model_path: str | None = None) -> DataFrame:
     """Learn days-to-pay from settled invoices and predict it for open invoices.
 
-    With ``model_path`` the fitted effects and the holdout error are saved there.
+    The fitted effects, the holdout error and the predictions are stored under ``model_path``.
     """
-    lake = Landing(spark, root)
-    model = fit_payment_delay(payment_delay_training(lake))
-    if model_path:
-        for feat, eff in model["effects"].items():
-            eff.write.mode("overwrite").parquet(f"{model_path}/effects/{feat}")
-        metrics = payment_delay_holdout(lake)
-        spark.createDataFrame([{**metrics, "median": model["median"]}]).write.mode("overwrite").json(
-            f"{model_path}/metrics"
-        )
-    open_invoices = _invoice_features(lake).where(F.col("open"))
-    return predict_payment_delay(model, open_invoices).select(
-        "bcCompanyId", "_environment", "id", "entryNumber", "predictedDaysToPay"
-    )
+    path = model_path or work_path(spark, "payment_delay")
+    invoices = stored(_invoice_features(Landing(spark, root)), "invoice_features")
+    training = settled(invoices)
+    model = fit_payment_delay(training)
+    model["effects"] = {feat: stored(eff, "effects", f"{path}/effects/{feat}") for feat, eff in model["effects"].items()}
+    stored(payment_delay_holdout(training).withColumn("median", F.lit(model["median"])), "metrics", f"{path}/metrics")
+    predicted = predict_payment_delay(model, invoices.where("open")).select("bcCompanyId", "_environment", "id", "entryNumber", "predictedDaysToPay")
+    return stored(predicted, "predictions", f"{path}/predictions")
 
 
 def monthly_net_sales(spark, root: str) -> DataFrame:
@@ -170,7 +161,7 @@ def monthly_net_sales(spark, root: str) -> DataFrame:
 
 
 def seasonal_forecast(monthly: DataFrame, horizon: int = 3, cutoff_months_back: int = 0) -> DataFrame:
-    """Forecast the months after each company's last month (optionally after holding months back).
+    """Forecast the months after the last month that any company has (optionally after holding months back).
 
     Monthly sales are noisy, so the forecast is the mean of two estimates: the
     level of the last twelve months since the first sale (a month without sales
@@ -178,10 +169,8 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 3, cutoff_months_back:
     the benchmark). Everything is a join or aggregate over the
     small per-company monthly table.
     """
-    last = monthly.groupBy("bcCompanyId").agg(F.max("periodStart").alias("_last"))
-    known = monthly.join(last, "bcCompanyId").withColumn(
-        "_cut", F.add_months("_last", -cutoff_months_back)
-    ).where(F.col("periodStart") <= F.col("_cut"))
+    last = monthly.agg(F.max("periodStart")).first()[0]
+    known = monthly.withColumn("_cut", F.add_months(F.lit(last).cast("date"), -cutoff_months_back)).where(F.col("periodStart") <= F.col("_cut"))
     lag_months = F.months_between("_cut", "periodStart")
     level = known.groupBy("bcCompanyId").agg(
         (F.coalesce(F.sum(F.when(lag_months < 12, F.col("netSales"))), F.lit(0.0))
@@ -201,17 +190,14 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 3, cutoff_months_back:
 
 
 def forecast_backtest(monthly: DataFrame, horizon: int = 3) -> DataFrame:
-    """MAPE of the forecast and of repeating last year's month, refitted without the last months."""
-    fc = seasonal_forecast(monthly, horizon, cutoff_months_back=horizon)
-    actual = monthly.select("bcCompanyId", "periodStart", F.col("netSales").alias("_actual"))
-    j = fc.join(actual, ["bcCompanyId", "periodStart"]).where(F.col("_actual") != 0)
+    """Absolute errors of the forecast and of repeating last year's month, refitted without the last months and summed over all of them.
 
-    def ape(c):
-        return F.abs(F.col("_actual") - F.col(c)) / F.abs(F.col("_actual"))
-
-    return j.groupBy("bcCompanyId").agg(
-        F.avg(ape("forecastAmount")).alias("forecastMape"), F.avg(ape("seasonalNaive")).alias("seasonalNaiveMape")
-    )
+    A month without sales counts as zero.
+    """
+    actual = monthly.select("bcCompanyId", "periodStart", F.col("netSales").alias("_actual"))
+    tried = seasonal_forecast(monthly, horizon, cutoff_months_back=horizon).join(actual, ["bcCompanyId", "periodStart"], "left")
+    error = lambda c: F.coalesce(F.sum(F.abs(F.coalesce("_actual", F.lit(0.0)) - F.col(c))), F.lit(0.0))
+    return tried.agg(error("forecastAmount").alias("forecastError"), error("seasonalNaive").alias("seasonalNaiveError"))
 
 
 def sales_forecast(spark, root: str, horizon: int = 3, output_path: str | None = None) -> DataFrame:

@@ -165,12 +165,12 @@ def gl_daily_account_balances(spark, root: str) -> DataFrame:
 def gl_by_department(spark, root: str) -> DataFrame:
     """Monthly G/L net amount per company, account and value of global dimension 1."""
     lake = Landing(spark, root)
-    gl = with_dimensions(_entries(lake), lake.dimension_pivot(), ["dimension1ValueCode"])
-    return gl.groupBy(
-        "bcCompanyId", "accountNumber",
-        F.year("postingDate").alias("periodYear"), F.month("postingDate").alias("periodMonth"),
-        "dimension1ValueCode",
-    ).agg(F.sum("amount").cast(MONEY).alias("netAmount"), F.count(F.lit(1)).alias("entryCount"))
+    keys = ["bcCompanyId", "accountNumber", "periodYear", "periodMonth"]
+    # Entries are summed per dimension set first; only these sums meet the dimensions.
+    sums = _entries(lake).withColumns({"periodYear": F.year("postingDate"), "periodMonth": F.month("postingDate")}).groupBy(
+        *keys, "dimensionSetId").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("entries"))
+    return with_dimensions(sums, lake.dimension_pivot(), ["dimension1ValueCode"]).groupBy(*keys, "dimension1ValueCode").agg(
+        F.sum("amount").cast(MONEY).alias("netAmount"), F.sum("entries").alias("entryCount"))
 
 
 def ar_control_reconciliation(spark, root: str, as_of=None) -> DataFrame:

@@ -43,7 +43,7 @@ class CurrentStore:
         """The current rows of a table as of the last complete run; sales orders carry their state."""
         if name == "sales_orders":
             return self.spark.read.parquet(f"{self.path}/order_states/run={self.marks.latest_version()}")
-        return with_active_state(self.merged(name).read())
+        return with_active_state(self.merged(name).read(self.marks.latest_version()))
 
     def add(self, batches: dict[str, DataFrame], marks: DataFrame) -> None:
         """Merge one batch per table, renew the order states, then store the new marks."""
@@ -64,7 +64,9 @@ def batch_report(table: str, stored: DataFrame, batch: DataFrame, mark: dt.datet
         return rows.select(env_key().alias("_env"), norm_id("id").alias("_id"), source_clock().alias("_clock"), "_loadedAt", F.lit(new).alias("_new"))
 
     old, new = ~F.col("_new"), F.col("_new")
-    records = versions(stored, False).unionByName(versions(batch, True)).groupBy("_env", "_id").agg(
+    # Only the versions of records in the batch are grouped with it.
+    known = versions(stored, False).join(versions(batch, True).select("_env", "_id"), ["_env", "_id"], "left_semi")
+    records = known.unionByName(versions(batch, True)).groupBy("_env", "_id").agg(
         F.max(F.when(old, F.col("_clock"))).alias("_before"), F.max(F.when(new, F.col("_clock"))).alias("_after"),
         F.count_if(new).alias("_rows"), F.max(F.when(new, F.col("_loadedAt"))).alias("_last")).where("_rows > 0")
     return records.agg(
@@ -89,8 +91,10 @@ def nightly_refresh(spark: SparkSession, root: str, path: str | None = None, mar
     marks = {row.tableName: row.mark for row in store.marks.marks().collect()}
     # A table without a mark has held no rows so far.
     batches = {t: lake.raw(t).where(F.col("_loadedAt") > F.lit(marks[t] or NULL_CLOCK).cast("timestamp_ntz")) for t in TABLES}
-    report = reduce(DataFrame.unionByName, [batch_report(t, store.merged(t).unmerged(), batches[t], marks[t]) for t in TABLES])
-    target = f"{store.path}/reports/run={store.marks.latest_version() + 1}"
+    # Rows of a run that failed before its marks were stored are not known yet.
+    complete = store.marks.latest_version()
+    report = reduce(DataFrame.unionByName, [batch_report(t, store.merged(t).unmerged(complete), batches[t], marks[t]) for t in TABLES])
+    target = f"{store.path}/reports/run={complete + 1}"
     report.write.mode("overwrite").parquet(target)
     report = spark.read.schema(report.schema).parquet(target)
     store.add(batches, report.select("tableName", F.col("markAfter").alias("mark")))

@@ -12,6 +12,7 @@ import logging
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -70,10 +71,37 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write a job's result to a new place (by default in the shared folder) and return what was written."""
-    target = path or work_path(df.sparkSession, name)
+    """Write a job's result and return what was written.
+
+    Without a `path` it goes to a new place in the shared folder. With one, it
+    becomes the table's newest version there: it is written beside the earlier
+    ones, and readers (`read_stored`) see it once it is complete. So a job can
+    run again and again on one path, and a crash leaves the last table as it was.
+    Earlier versions stay until you remove them.
+    """
+    spark = df.sparkSession
+    target = f"{path}/versions/{uuid.uuid4().hex}" if path else work_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    if path:
+        number = (_newest_version(spark, path) or (0, None))[0] + 1
+        spark.createDataFrame([(number, target.rsplit("/", 1)[1])], "number int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/complete")
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by `stored` with this path."""
+    newest = _newest_version(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no complete table in {path}")
+    return spark.read.parquet(f"{path}/versions/{newest[1]}")
+
+
+def _newest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    try:
+        row = spark.read.parquet(f"{path}/complete").orderBy("number", "folder", ascending=False).first()
+    except AnalysisException:
+        return None
+    return row and tuple(row)
 
 
 def alerted(findings: DataFrame, what: str) -> DataFrame:

@@ -14,11 +14,11 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.columns import as_date, env_key
 from ..operators.current import current_state_sql, resolve_latest
-from ..session import work_path
+from ..session import stored, work_path
 from . import catalog
 from .landing import Landing
 
@@ -193,13 +193,23 @@ def latest_run(landing: DataFrame) -> str | None:
 
 def undo_run(spark: SparkSession, root: str, run: str | None = None, target: str | None = None,
              table: str = "cust_ledger_entries") -> DataFrame:
-    """Rewrite a landing table without the rows of one run (by default its latest run)."""
+    """Remove the rows of one run (by default the latest) from the landing table at `target`, and return what is left.
+
+    `target` has a folder for each load, as the loads above write it. Only folders that hold rows of the run are written
+    anew, as a rule its own one. Without a `target`, the table of `root` is first laid out like that in a new place.
+    """
     source = Landing(spark, root).raw(table)
-    run = run if run is not None else latest_run(source)
-    target = target or work_path(spark, "undone", table)
-    kept = source.where(~F.col("_runNumber").eqNullSafe(F.lit(run)))
-    kept.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(source.schema).parquet(target)
+    if target is None:
+        target = work_path(spark, "landing", table)
+        source.withColumn(LOAD, F.col("_runNumber")).repartition(LOAD).write.partitionBy(LOAD).parquet(target)
+    landing = spark.read.schema(StructType([*source.schema.fields, StructField(LOAD, StringType())])).parquet(target)
+    run = run if run is not None else latest_run(landing)
+    undone = F.col("_runNumber").eqNullSafe(F.lit(run))
+    for (load,) in landing.where(undone).select(LOAD).distinct().collect():
+        # Kept rows are set aside first: a folder can't be read while it is replaced.
+        kept = stored(landing.where(F.col(LOAD).eqNullSafe(F.lit(load)) & ~undone), "kept_rows")
+        write_part(kept, target, LOAD, load or "")
+    return read_runs(spark, target, source.schema)
 
 
 def compact(landing: DataFrame, target: str, from_files: bool = False) -> DataFrame:

@@ -42,14 +42,18 @@ class MergedTable:
             self.read().write.mode("overwrite").parquet(f"{self.path}/bases/batch={batch_id}")
             self.spark.range(1).select(F.lit(batch_id).alias("base")).write.mode("append").parquet(f"{self.path}/complete")
 
-    def read(self) -> DataFrame:
-        """The table as of the last batch: the newest complete base and all later changes."""
-        return self.merge(self.unmerged())
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table as of the last batch, or as of batch `upto`: the newest complete base and all later changes."""
+        return self.merge(self.unmerged(upto))
 
-    def unmerged(self) -> DataFrame:
-        """The stored rows that make up the table; a record may have several."""
+    def unmerged(self, upto: int | None = None) -> DataFrame:
+        """The stored rows that make up the table; a record may have several.
+
+        Give `upto` where batches count only once something else is complete; bases are written after that.
+        """
         base = self._base()
-        rows = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > base).drop("batch")
+        rows = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > base)
+        rows = (rows if upto is None else rows.where(F.col("batch") <= upto)).drop("batch")
         if base >= 0:
             rows = rows.unionByName(self.spark.read.parquet(f"{self.path}/bases/batch={base}"), allowMissingColumns=True)
         return rows
