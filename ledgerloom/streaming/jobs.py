@@ -1,5 +1,5 @@
-"""Streaming jobs: the current customer ledger, document exits and the event
-gap monitor, each kept up to date from a landing table read as a stream.
+"""Streaming jobs: the current customer ledger, document exits, the event gap
+monitor and shipments without an invoice, each kept up to date from a landing table read as a stream.
 
 Progress is checkpointed by Structured Streaming; the sinks are idempotent
 upserts, so a restart neither loses nor double-applies a micro-batch.
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ..functions.columns import code, env_key, non_blank, norm_id
 from ..operators import current as cur
 from ..operators import exits as ex
 from ..operators import gaps as gp
 from ..session import work_path
+from ..sources import catalog
 from ..sources.landing import DEFAULT_LAYOUT
 from .upsert import MergedTable, run_available, stream_source
 
@@ -114,3 +116,45 @@ def stream_event_gap_monitor(spark: SparkSession, root: str, target: str | None
     run_available(stream_source(spark, root, "document_events", layout, files_per_trigger), monitor.handle, checkpoint)
     state = monitor.latest()
     return gp.gaps_between(state)
+
+
+SHIPMENT_COLUMNS = ["bcCompanyId", "eventType", "occurredAt", "sourceDocumentNumber", "documentNumber", *catalog.LOAD_STAMPS, "id", "lastModifiedDateTime"]
+
+
+def stream_uninvoiced_shipments(spark: SparkSession, root: str, days: int = 14, target: str | None = None, checkpoint: str | None = None,
+                                compact_every: int = 20, layout: str = DEFAULT_LAYOUT, files_per_trigger: int = 1) -> DataFrame:
+    """Shipments whose order wasn't invoiced within `days` days, from the event feed read as a stream.
+
+    Events may land years late and in any order, so they are merged into a stored table instead of a join's state, which
+    would have to forget late ones. `uninvoiced_shipments` answers from that table at any time.
+    """
+    target = target or work_path(spark, "stream_shipments")
+    sink = MergedTable(spark, target, cur.resolve_latest, compact_every)
+    handle = lambda batch, batch_id: sink.apply(batch.select(*SHIPMENT_COLUMNS), batch_id)
+    run_available(stream_source(spark, root, "document_events", layout, files_per_trigger), handle, checkpoint or target + "_checkpoint")
+    return uninvoiced_shipments(sink.read(), days)
+
+
+def uninvoiced_shipments(events: DataFrame, days: int = 14) -> DataFrame:
+    """Shipments without an invoice of their order from their own day up to `days` later, once that time has passed in the feed."""
+    order = ["bcCompanyId", env_key().alias("_environment"), code("sourceDocumentNumber").alias("orderNumber")]
+    day = F.to_date("occurredAt")
+    shipped = events.where((F.col("eventType") == "salesShipmentPosted") & non_blank("sourceDocumentNumber")).select(
+        *order, norm_id().alias("id"), code("documentNumber").alias("shipmentNumber"), F.col("occurredAt").alias("shippedAt"), day.alias("_shipped"))
+    invoiced = events.where(F.col("eventType") == "salesInvoicePosted").select(*order, day.alias("_invoiced")).distinct()
+    passed = shipped.where(F.date_add("_shipped", days) < events.agg(F.max(day)).scalar())
+    same = [passed[c] == invoiced[c] for c in ("bcCompanyId", "_environment", "orderNumber")]
+    in_time = F.col("_invoiced").between(F.col("_shipped"), F.date_add("_shipped", days))
+    return passed.join(invoiced, [*same, in_time], "left_anti").select("_environment", "id", "bcCompanyId", "orderNumber", "shipmentNumber", "shippedAt")
+
+
+# SQL (DuckDB dialect) stating what the last stream returns with 14 days.
+
+STREAM_UNINVOICED_SHIPMENTS_SQL = f"""WITH e AS ({cur.current_state_sql("document_events")})
+SELECT coalesce(_environment, '') AS _environment, id, bcCompanyId, rtrim(sourceDocumentNumber) AS orderNumber, rtrim(documentNumber) AS shipmentNumber,
+  occurredAt AS shippedAt
+FROM e s WHERE eventType = 'salesShipmentPosted' AND rtrim(sourceDocumentNumber) <> ''
+  AND CAST(occurredAt AS DATE) + 14 < (SELECT max(CAST(occurredAt AS DATE)) FROM e)
+  AND NOT EXISTS (SELECT 1 FROM e i WHERE i.eventType = 'salesInvoicePosted' AND i.bcCompanyId = s.bcCompanyId
+    AND coalesce(i._environment, '') = coalesce(s._environment, '') AND rtrim(i.sourceDocumentNumber) = rtrim(s.sourceDocumentNumber)
+    AND CAST(i.occurredAt AS DATE) BETWEEN CAST(s.occurredAt AS DATE) AND CAST(s.occurredAt AS DATE) + 14)"""

@@ -9,7 +9,8 @@ import tempfile
 
 import pytest
 
-from ledgerloom.plans import (health, inventory, ledger, ledger_documents, payables, purchases, quality, receivables, sales, statements,
+from ledgerloom.operators.current import current_state_sql
+from ledgerloom.plans import (account_tree, bucketed, credit, health, inventory, ledger, ledger_documents, month_end, order_paths, payables, purchases, quality, receivables, sales, statements, stock,
                               tables)
 from ledgerloom.sources import loads
 from ledgerloom.streaming import jobs as streams
@@ -74,6 +75,19 @@ PAIRS = [
     (purchases.purchases_by_vendor, purchases.PURCHASES_BY_VENDOR_SQL),
     (statements.financial_statements, statements.FINANCIAL_STATEMENTS_SQL),
     (statements.gl_restatements, statements.GL_RESTATEMENTS_SQL),
+    (stock.stock_age_by_cost_layer, stock.STOCK_AGE_BY_COST_LAYER_SQL),
+    (stock.replenishment_proposal, stock.REPLENISHMENT_PROPOSAL_SQL),
+    (credit.order_credit_check, credit.ORDER_CREDIT_CHECK_SQL),
+    (account_tree.account_tree_balances, account_tree.ACCOUNT_TREE_BALANCES_SQL),
+    (account_tree.ledger_totals_by_dimensions, account_tree.LEDGER_TOTALS_BY_DIMENSIONS_SQL),
+    (order_paths.order_paths, order_paths.ORDER_PATHS_SQL),
+    (health.unusual_loads, health.UNUSUAL_LOADS_SQL),
+    (health.purchasing_load_health, health.PURCHASING_LOAD_HEALTH_SQL),
+    (quality.purchasing_quality_findings, quality.PURCHASING_QUALITY_FINDINGS_SQL),
+    (payables.payables_control_reconciliation, payables.PAYABLES_CONTROL_RECONCILIATION_SQL),
+    (month_end.month_end_close, month_end.MONTH_END_CLOSE_SQL),
+    (bucketed.bucketed_current_state, current_state_sql("cust_ledger_entries", with_state=False)),
+    (streams.stream_uninvoiced_shipments, streams.STREAM_UNINVOICED_SHIPMENTS_SQL),
 ]
 
 

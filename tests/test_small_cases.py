@@ -2,26 +2,7 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from ledgerloom.plans import analytics, inventory, ledger, receivables
-from ledgerloom.sources import catalog
-
-
-@pytest.fixture
-def landing(spark, tmp_path):
-    """Writes landing tables from rows given as dicts; columns not given are null, tables not given are empty."""
-    def write(**tables):
-        for table in catalog.LANDING_TABLES:
-            schema = catalog.schema(table)
-            common = {"bcCompanyId": "co", "_loadedAt": "2025-01-01", "_runNumber": "r1"}
-            rows = [common | {"id": f"{table}-{n}"} | row for n, row in enumerate(tables.get(table, []))]
-            text = [tuple(None if row.get(f.name) is None else str(row[f.name]) for f in schema) for row in rows]
-            df = spark.createDataFrame(text, ", ".join(f"`{f.name}` string" for f in schema))
-            df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(f"{tmp_path}/{table}.parquet")
-        return str(tmp_path)
-    return write
 
 
 def found(df, *columns):

@@ -62,6 +62,16 @@ def test_exit_stream_equals_batch(spark, root, reverse):
     _same(exits.sales_document_exits(Landing(spark, root).raw("document_events")), got)
 
 
+@pytest.mark.parametrize("reverse", [False, True])
+def test_shipment_stream_equals_batch(spark, root, reverse):
+    folder = _split(root, "document_events", reverse)
+    target = tempfile.mkdtemp(prefix="ledgerloom-su-") + "/shipments"
+    got = streams.stream_uninvoiced_shipments(spark, folder, target=target, layout="{root}/{table}", compact_every=2)
+    again = streams.stream_uninvoiced_shipments(spark, folder, target=target, layout="{root}/{table}", compact_every=2)
+    _same(streams.uninvoiced_shipments(resolve_latest(Landing(spark, root).raw("document_events"))), got)
+    _same(got, again)
+
+
 @pytest.mark.parametrize("reverse", [False, True])
 def test_gap_monitor_equals_batch(spark, root, reverse):
     folder = _split(root, "document_events", reverse)
