@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.current import resolve_latest
-from ledgerloom.plans import account_tree, bucketed, credit, month_end, order_paths, payables, repeat_customers, similar_names, stock
+from ledgerloom.plans import account_tree, bucketed, credit, erasure, month_end, order_paths, payables, repeat_customers, similar_names, stock
+from ledgerloom.session import read_stored
 from ledgerloom.sources.landing import Landing
 from ledgerloom.streaming.jobs import uninvoiced_shipments
 
@@ -167,3 +168,17 @@ def test_shipments_count_as_invoiced_within_their_days(spark):
               event("8", "salesShipmentPosted", 1, " ")]
     df = spark.createDataFrame(events, "id string, bcCompanyId string, eventType string, occurredAt timestamp_ntz, sourceDocumentNumber string, documentNumber string, _environment string")
     assert sorted(r.orderNumber for r in uninvoiced_shipments(df, 3).collect()) == ["B", "D"]
+
+
+def test_erasing_clears_all_versions_once(spark, landing, tmp_path):
+    master = [{"id": "1", "number": "C1", "displayName": "Old", "email": "a@example.com", "blocked": ""},
+              {"id": "1", "number": "C1 ", "displayName": "New", "blocked": "All", "_loadedAt": "2025-02-01"}, {"id": "2", "number": "C2", "displayName": "Kept", "blocked": "Ship"}]
+    invoices = [{"sellToCustomerNumber": "C2", "sellToCustomerName": "Kept", "billToCustomerNumber": "C1", "billToName": "New"}]
+    root, path = landing(customer_master=master, posted_sales_invoices=invoices), str(tmp_path / "erased")
+    counts = ["tableName", "rowCount", "clearedValues"]
+    assert found(erasure.erase_customer_data(spark, root, path=path), *counts) == [
+        ("cust_ledger_entries", 0, 0), ("customer_master", 3, 3), ("posted_sales_invoices", 1, 1), ("sales_orders", 0, 0)]
+    for table in erasure.PERSONAL_DATA:
+        read_stored(spark, f"{path}/{table}").write.parquet(f"{tmp_path}/again/{table}.parquet")
+    assert found(read_stored(spark, f"{path}/posted_sales_invoices"), "sellToCustomerName", "billToName") == [("Kept", None)]
+    assert {r[2] for r in found(erasure.erase_customer_data(spark, f"{tmp_path}/again"), *counts)} == {0}
