@@ -83,17 +83,30 @@ def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = f"{path}/versions/{uuid.uuid4().hex}" if path else work_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
     if path:
-        number = (_newest_version(spark, path) or (0, None))[0] + 1
-        spark.createDataFrame([(number, target.rsplit("/", 1)[1])], "number int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/complete")
+        _show_version(spark, path, target)
     return spark.read.schema(df.schema).parquet(target)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table written by `stored` with this path."""
+def stored_together(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write several tables as one new version of `path`, which readers see once all of them are complete; return what was written."""
+    target = f"{path}/versions/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+    _show_version(spark, path, target)
+    return {name: spark.read.schema(df.schema).parquet(f"{target}/{name}") for name, df in tables.items()}
+
+
+def read_stored(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """The newest complete version of a table written by `stored` with this path, or of one of the tables that `stored_together` wrote there."""
     newest = _newest_version(spark, path)
     if newest is None:
         raise FileNotFoundError(f"no complete table in {path}")
-    return spark.read.parquet(f"{path}/versions/{newest[1]}")
+    return spark.read.parquet(f"{path}/versions/{newest[1]}" + (f"/{table}" if table else ""))
+
+
+def _show_version(spark: SparkSession, path: str, target: str) -> None:
+    number = (_newest_version(spark, path) or (0, None))[0] + 1
+    spark.createDataFrame([(number, target.rsplit("/", 1)[1])], "number int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/complete")
 
 
 def _newest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from ledgerloom.operators.current import current_state_sql
-from ledgerloom.plans import (account_tree, bucketed, credit, erasure, health, inventory, ledger, ledger_documents, month_end, order_paths, payables, purchases, quality, receivables, sales, statements, stock,
+from ledgerloom.plans import (account_tree, bucketed, credit, erasure, full_refresh, health, inventory, ledger, ledger_documents, month_end, order_paths, payables, purchases, quality, receivables, sales, star_schema, statements, stock,
                               tables)
 from ledgerloom.sources import loads
 from ledgerloom.streaming import jobs as streams
@@ -87,6 +87,8 @@ PAIRS = [
     (payables.payables_control_reconciliation, payables.PAYABLES_CONTROL_RECONCILIATION_SQL),
     (month_end.month_end_close, month_end.MONTH_END_CLOSE_SQL),
     (erasure.erase_customer_data, erasure.ERASE_CUSTOMER_DATA_SQL),
+    (star_schema.publish_star_schema, star_schema.PUBLISH_STAR_SCHEMA_SQL),
+    (full_refresh.full_refresh_changes, full_refresh.FULL_REFRESH_CHANGES_SQL),
     (bucketed.bucketed_current_state, current_state_sql("cust_ledger_entries", with_state=False)),
     (streams.stream_uninvoiced_shipments, streams.STREAM_UNINVOICED_SHIPMENTS_SQL),
 ]

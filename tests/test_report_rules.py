@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.current import resolve_latest
-from ledgerloom.plans import account_tree, bucketed, credit, erasure, month_end, order_paths, payables, repeat_customers, similar_names, stock
+from ledgerloom.plans import account_tree, bucketed, credit, erasure, full_refresh, month_end, order_paths, payables, repeat_customers, similar_names, star_schema, stock
 from ledgerloom.session import read_stored
 from ledgerloom.sources.landing import Landing
 from ledgerloom.streaming.jobs import uninvoiced_shipments
@@ -182,3 +182,38 @@ def test_erasing_clears_all_versions_once(spark, landing, tmp_path):
         read_stored(spark, f"{path}/{table}").write.parquet(f"{tmp_path}/again/{table}.parquet")
     assert found(read_stored(spark, f"{path}/posted_sales_invoices"), "sellToCustomerName", "billToName") == [("Kept", None)]
     assert {r[2] for r in found(erasure.erase_customer_data(spark, f"{tmp_path}/again"), *counts)} == {0}
+
+
+def test_every_fact_points_at_one_member(spark, landing, tmp_path):
+    """Two customers and two invoices share a number; other facts name nothing, a blank or a member of another company."""
+    root = landing(
+        gl_accounts=[{"number": "10 ", "displayName": "Cash"}, {"number": " "}],
+        customer_master=[{"id": "b", "number": "C1", "displayName": "Second"}, {"id": "a", "number": "C1 ", "displayName": "First"},
+                         {"number": "C2", "bcCompanyId": "other"}],
+        master_records=[{"recordType": "Item", "number": "I1"}, {"recordType": "Vendor", "number": "V1"}],
+        gl_entries=[{"accountNumber": n, "amount": 5} for n in ("10", "10 ", " ", None, "99")],
+        posted_sales_invoices=[{"id": "y", "number": "P1", "sellToCustomerNumber": "C9"}, {"id": "x", "number": "P1", "sellToCustomerNumber": "C1"},
+                               {"number": "P2", "sellToCustomerNumber": "C2"}],
+        posted_sales_invoice_lines=[{"documentNumber": d, "itemNumber": i, "lineAmount": 1} for d, i in (("P1 ", "I1"), ("P2", "V1"), (None, "I1"), ("P3", None))])
+    for _ in range(2):
+        report = star_schema.publish_star_schema(spark, root, f"{tmp_path}/star")
+        assert found(report, *report.columns) == [("ledger", "account", 5, 3, 1), ("sales", "customer", 4, 3, 2), ("sales", "item", 4, 2, 1)]
+    table = lambda name: read_stored(spark, f"{tmp_path}/star", name)
+    assert found(table("sales").join(table("customer"), "customerKey"), "displayName") == sorted([("First",), *[(None,)] * 3], key=repr)
+    assert table("ledger").join(table("account"), "accountKey").count() == 5
+
+
+def test_refreshes_are_compared_without_building_them(spark, landing, tmp_path):
+    day = lambda n: f"2025-01-{n:02}"
+    row = lambda n, on, entry, amount, by=0, kind="Application": {
+        "id": f"d{n}", "entryNumber": n, "postingDate": on and day(on), "custLedgerEntryNumber": entry, "amount": amount, "unappliedByEntryNumber": by, "entryType": kind}
+    root = landing(detailed_cust_ledger_entries=[
+        row(1, 1, 7, 100, kind="Initial Entry"), row(2, 2, 7, -40, by=5), row(3, 2, None, -1), row(4, 4, 7, -10),
+        row(5, 5, 7, 40, kind="Correction"),  # undoes entry 2, which the refresh of day 6 is the first to lack
+        row(6, 6, 8, -5, by=6),  # undone on its own day: that refresh never held it
+        row(7, 8, 9, -5, by=99), row(8, None, 7, -5), row(9, 9, 7, 3, kind="Correction")])
+    changes = full_refresh.full_refresh_changes(spark, root, f"{tmp_path}/feed")
+    date = lambda n: dt.date(2025, 1, n)
+    assert found(changes, "refreshDate", "applications", "added", "removed", "changed") == [
+        (date(2), 2, 2, 0, 0), (date(4), 3, 1, 0, 1), (date(6), 2, 0, 1, 1), (date(8), 3, 1, 0, 0)]
+    assert found(read_stored(spark, f"{tmp_path}/feed/removed"), "refreshDate", "id") == [(date(6), "d2")]
