@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.windows import running_sum
+from ledgerloom.functions.windows import running_sum, running_sums
 from ledgerloom.operators import current, exits, gaps
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.dimensions import dimension_set_pivot, with_dimensions
@@ -134,6 +134,17 @@ def test_chunked_running_sum_equals_plain_window(spark):
         map(tuple, plain.select("k", "n", "rs").collect()))
 
 
+def test_running_sums_at_two_levels_share_their_chunks(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice("ab"), rng.choice(["x", "y", None]), i, None if i % 5 else Decimal(rng.randint(-99, 99))) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, c string, n bigint, amount decimal(38,20)")
+    chunked = running_sums(df, ["k"], ["n"], {"fine": ("amount", ["c"]), "all": ("amount", [])}, [F.floor(F.col("n") / 16)])
+    plain = df.withColumns({out: F.sum("amount").over(Window.partitionBy(*keys).orderBy("n").rowsBetween(Window.unboundedPreceding, 0))
+                            for out, keys in (("fine", ["k", "c"]), ("all", ["k"]))})
+    assert sorted(chunked.collect(), key=lambda r: r.n) == sorted(plain.collect(), key=lambda r: r.n)
+    assert chunked._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_gaps_across_range_boundaries_match_brute_force(spark):
     random.seed(5)
     present = sorted(random.sample(range(1, 400), 330))
