@@ -15,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.windows import running_sum
 from ledgerloom.llm.tables import staged
 
 BLOCKS = 64
+# 4,096 ranges of 64-bit keys.
+KEY_RANGE_BITS = 52
 # Points tried in each step of the search, and steps: the exponent is right to 16^-6.
 POINTS, STEPS = 16, 6
 
@@ -112,11 +115,9 @@ def _schedule(measured: DataFrame, blocks: DataFrame, budgets: DataFrame, seed:
     )
     # In the one block per source where the budget ends, documents are taken by key until it is met.
     last = planned.where(F.col("_need") < F.col("tokens")).select("_source", "_block", "pass", "_need")
-    sums = Window.partitionBy("_source", "_block", "pass").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    ends = (
-        measured.join(last, ["_source", "_block"]).withColumn("_sum", F.coalesce(F.sum("tokens").over(sums), F.lit(0)))
-        .where(F.col("_sum") < F.col("_need")).groupBy("_source", "_block", "pass").agg(F.max("_key").alias("_end"))
-    )
+    # The block of a large source is summed in ranges of keys, so that no task sorts all of it.
+    summed = running_sum(measured.join(last, ["_source", "_block"]), ["_source", "_block", "pass"], ["_key"], "tokens", "_sum", [F.shiftright("_key", KEY_RANGE_BITS)])
+    ends = summed.where(F.col("_sum") - F.col("tokens") < F.col("_need")).groupBy("_source", "_block", "pass").agg(F.max("_key").alias("_end"))
     return planned.join(ends, ["_source", "_block", "pass"], "left").select(
         "_source", "_block", "pass", (F.col("_before") / F.col("budget")).alias("position"),
         F.coalesce("_end", F.lit(2**63 - 1)).alias("_until"))

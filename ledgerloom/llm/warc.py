@@ -26,18 +26,25 @@ RECORD_ID = "urn:page:"
 # A member of less than 16 MB ends in a zero byte (the top byte of its length), which the text writer adds as its line end.
 MEMBER_BYTES = 8 << 20
 READ_BYTES = 1 << 16
+# Bytes of the largest page in each size class; still larger ones get a file each.
+PAGE_SIZES = (1 << 16, 1 << 22)
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 READ_SCHEMA = ("path string, position long, length long, record_type string, page_id long, target_uri string, refers_to long, "
                "payload_bytes long, payload_digest string, payload binary, problem string")
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, records_per_file: int = 5000,
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, file_bytes: int = 256 << 20,
                    id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
     """Write one record per page to gzipped WARC files under `path`.
 
     Of pages with the same payload of at least `min_revisit_bytes`, the one with
     the smallest id is written in full and the others refer to it. Null html
     counts as an empty payload. A page without an id is always written in full.
+    Pages repeated under one id are each written, and each in full where that id
+    is the smallest of its payload.
+
+    A file holds at most `file_bytes` of pages, or a single page, as archives are
+    read back whole. For that, pages are written by size class.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256))
@@ -47,9 +54,14 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, re
         "repeated-payloads")
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = rows.join(repeated, "digest", "left").select("id", "url", "html", "digest", F.when(F.col("first_id") < F.col("id"), F.col("first_id")).alias("refers_to"))
-    (records.mapInArrow(lambda batches: _members(batches, written), "record binary")
-     .select(F.col("record").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
+    size, smallest = F.octet_length("html"), -1
+    for largest in (*PAGE_SIZES, None):
+        (records.where((size > smallest) & (size <= largest if largest else F.lit(True)))
+         .mapInArrow(lambda batches: _members(batches, written), "record binary")
+         .select(F.col("record").cast("string"))
+         .write.mode("errorifexists" if smallest < 0 else "append").option("lineSep", "\0")
+         .option("maxRecordsPerFile", max(1, file_bytes // largest) if largest else 1).text(path))
+        smallest = largest
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -29,6 +29,17 @@ def test_pages_come_back(spark):
     assert sum(gzip.decompress(open(f, "rb").read()).count(b"WARC-Record-ID") for f in files if open(f, "rb").read(1)) == len(pages)
 
 
+def test_files_are_bounded_by_the_bytes_of_their_pages(spark):
+    df = spark.createDataFrame([(i, "u", "ab" * (40_000 if i % 4 else 10)) for i in range(40)], "page_id long, url string, html string").coalesce(1)
+    path = scratch_path(spark, "warc-test")
+    write_archives(df, path, min_revisit_bytes=10**6, file_bytes=8 << 20)
+    sizes = {}
+    for r in read_archives(spark, path).collect():
+        sizes.setdefault(r.path, []).append(r.payload_bytes)
+    # Thirty large pages of up to 4 MB count as that much each; ten small ones share a file.
+    assert sorted(map(len, sizes.values())) == [2] * 15 + [10]
+
+
 def test_no_pages(spark):
     path = scratch_path(spark, "warc-test")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
