nearest_vectors: compare in larger blocks and sort fewer rows

Symptom: The search for near vectors spent most of its CPU time in Python, far more than the inner products themselves need.
Evidence: A profile of one shard (17,000 vectors, 2,000 queries) shows 59,187 leaf visits with about eight queries each; each visit sorted all 128 rows of the leaf into the queries' lists. The products took 2.3 of 20.7 seconds.
Fix: Leaves hold 512 rows instead of 128, and blocks 500 queries instead of 2,000, so a block of scores is as large as before but visits are far fewer. Only rows that can enter a list are sorted into it. The search stays exact, ties included.
Effect: at 0.6 GB of input CPU 230 -> 162 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 73 -> 28 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 8274 -> 3723 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 852 -> 367 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 160 -> 158 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.tables import staged
 
 SHARD_ROWS = 20_000
-LEAF_ROWS = 128
-QUERY_BLOCK = 2_000
+# A block's queries part ways at every node, so leaves must be large enough that comparing their rows outweighs each visit.
+LEAF_ROWS = 512
+QUERY_BLOCK = 500
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, relax: float = 1.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -114,10 +115,15 @@ class Tree:
     def _scan(self, rows: np.ndarray, asked: np.ndarray) -> None:
         scores = inner(self.queries[asked], self.vectors[rows])
         scores[self.query_ids[asked][:, None] == self.ids[rows]] = -np.inf
-        better = (scores >= self.best[asked, -1:]).any(axis=1)
-        asked, scores = asked[better], scores[better]
-        scores = np.hstack([self.best[asked], scores])
-        ids = np.hstack([self.best_ids[asked], np.broadcast_to(self.ids[rows], (len(asked), len(rows)))])
+        reaching = (scores >= self.best[asked, -1:]).sum(axis=1)
+        most = reaching.max()
+        if not most:
+            return
+        asked, scores = asked[reaching > 0], scores[reaching > 0]
+        # Only the nearest rows are sorted into the lists: as many as reach the last place of any query, ties included.
+        top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+        scores = np.hstack([self.best[asked], np.take_along_axis(scores, top, 1)])
+        ids = np.hstack([self.best_ids[asked], self.ids[rows][top]])
         order = np.lexsort((ids, -scores), axis=1)[:, :self.best.shape[1]]
         self.best[asked], self.best_ids[asked] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 

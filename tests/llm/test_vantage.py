@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from ledgerloom.llm import vantage
 from ledgerloom.llm.vantage import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
@@ -55,3 +56,17 @@ def test_few_rows_and_unusable_vectors(spark):
     rows = [(1, [1, 0]), (2, [0.5, 1]), (3, [0, 0]), (4, None), (5, [1, None]), (6, [float("nan"), 1]), (7, [float("inf"), 1]), (8, [1, 2, 3]), (None, [1, 1]), (9, [-1, 0])]
     assert run(spark, rows, [1, 3, 4, 5, 6, 7, 8], 20, relax=1.0) == {1: [(2, 0.5), (9, -1.0)]}
     assert run(spark, [], [1], 20, relax=1.0) == {}
+
+
+def test_a_search_compares_in_large_blocks_and_keeps_the_smallest_ids_of_ties(monkeypatch):
+    rng, compared, inner = np.random.default_rng(19), [], vantage.inner
+    vectors = rng.normal(size=(4096, 32))
+    vectors[rng.permutation(4096)[:1000]] = vectors[7]
+    ids, asked = np.arange(4096) * 3, np.arange(0, 4096, 9)
+    monkeypatch.setattr(vantage, "inner", lambda q, v: compared.append(len(q) * len(v)) or inner(q, v))
+    found, scores = vantage.Tree(ids, vectors, np.linalg.norm(vectors, axis=1).max()).search(ids[asked], vectors[asked], 20, 1.0)
+    assert np.mean(compared) > 60_000
+    expected = inner(vectors[asked], vectors)
+    expected[np.arange(len(asked)), asked] = -np.inf
+    order = np.lexsort((np.broadcast_to(ids, expected.shape), -expected), axis=1)[:, :20]
+    assert (found == ids[order]).all() and (scores == np.take_along_axis(expected, order, 1)).all()
